@@ -1,0 +1,17 @@
+-- Distinct numeric facts by local names, with the value read as a finite decimal (else null).
+SELECT subject, predicate, lexical,
+       CASE WHEN regexp_matches(lexical, '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
+                 AND isfinite(TRY_CAST(trim(lexical) AS DOUBLE))
+            THEN TRY_CAST(trim(lexical) AS DOUBLE) END AS value
+FROM (
+  SELECT DISTINCT regexp_extract(subject, '[^/]*$') AS subject,
+                  regexp_extract(predicate, '[^/]*$') AS predicate,
+                  object AS lexical
+  FROM triples
+  WHERE object_kind = 'literal'
+    AND datatype IN ('http://www.w3.org/2001/XMLSchema#double', 'http://www.w3.org/2001/XMLSchema#integer',
+                     'http://www.w3.org/2001/XMLSchema#nonNegativeInteger',
+                     'http://kg.example.org/datatype/squareKilometre')
+    AND NOT contains(predicate, 'wikiPageID') AND NOT contains(predicate, 'wikiPageRevisionID')
+    AND NOT contains(object, '^') AND regexp_matches(object, '[\p{Nd}.][^\p{L}]*$')
+) f

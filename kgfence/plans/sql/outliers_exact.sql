@@ -1,0 +1,53 @@
+-- Brute-force exact strategy on subjects: all pairs scored, neighbourhoods compared as lists,
+-- type-6 quartiles by row number, strict 1.5 IQR fences.
+WITH facts AS ({numeric_facts}),
+features AS ({subject_features}),
+eligible AS (
+  SELECT f.subject, f.features,
+         list_sort(list_filter(f.features, lambda x: contains(x, 'hypernym'))) AS hyp
+  FROM features f WHERE f.subject IN (SELECT subject FROM facts)
+),
+pairs AS (
+  SELECT a.subject AS id1, b.subject AS id2,
+         CASE WHEN len(a.hyp) > 0 AND a.hyp = b.hyp THEN 1.0::DOUBLE
+              ELSE len(list_intersect(a.features, b.features))::DOUBLE
+                   / (len(a.features) + len(b.features) - len(list_intersect(a.features, b.features)))::DOUBLE
+         END AS similarity
+  FROM eligible a, eligible b
+),
+nbh AS (
+  SELECT id1 AS subject, list_sort(list(id2)) AS neighbours FROM pairs WHERE similarity > 0.6::DOUBLE GROUP BY id1
+),
+cohorts AS (
+  SELECT subject, min(subject) OVER (PARTITION BY neighbours) AS cohort_id FROM nbh
+),
+cf AS (
+  SELECT f.subject, f.predicate, f.lexical, f.value, c.cohort_id
+  FROM facts f JOIN cohorts c USING (subject) WHERE f.value IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cohort_id, predicate ORDER BY value) AS r,
+         count(*) OVER (PARTITION BY cohort_id, predicate) AS n
+  FROM cf
+),
+pos AS (
+  SELECT DISTINCT cohort_id, predicate, n,
+         least(greatest(0.25 * (n + 1), 1), n)::DOUBLE AS p1, least(greatest(0.75 * (n + 1), 1), n)::DOUBLE AS p3
+  FROM ranked WHERE n > 10
+),
+q AS (
+  SELECT p.cohort_id, p.predicate, p.n,
+         max(CASE WHEN r = floor(p1) THEN value END)
+           + (p1 - floor(p1)) * (max(CASE WHEN r = ceil(p1) THEN value END) - max(CASE WHEN r = floor(p1) THEN value END)) AS q1,
+         max(CASE WHEN r = floor(p3) THEN value END)
+           + (p3 - floor(p3)) * (max(CASE WHEN r = ceil(p3) THEN value END) - max(CASE WHEN r = floor(p3) THEN value END)) AS q3
+  FROM pos p JOIN ranked USING (cohort_id, predicate)
+  GROUP BY p.cohort_id, p.predicate, p.n, p.p1, p.p3
+),
+fences AS (
+  SELECT *, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q
+)
+SELECT cf.subject, cf.predicate, cf.lexical, cf.value, cf.cohort_id, fences.n, fences.q1, fences.q3,
+       fences.lower, fences.upper
+FROM cf JOIN fences USING (cohort_id, predicate)
+WHERE cf.value < fences.lower OR cf.value > fences.upper

@@ -1,0 +1,12 @@
+-- One sorted distinct token list per subject: ontology type names plus hypernym names with a suffix.
+SELECT subject, list_sort(list(DISTINCT token)) AS features
+FROM (
+  SELECT regexp_extract(subject, '[^/]*$') AS subject, regexp_extract(object, '[^/]*$') AS token
+  FROM triples
+  WHERE predicate = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
+    AND contains(object, 'http://kg.example.org/ontology')
+  UNION ALL
+  SELECT regexp_extract(subject, '[^/]*$'), regexp_extract(object, '[^/]*$') || 'hypernym'
+  FROM triples WHERE predicate = 'http://lexicon.example.org/gold/hypernym'
+) t
+GROUP BY subject
