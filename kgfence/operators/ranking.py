@@ -44,10 +44,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder name under the checkpoint folder, unique to this call."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/kgfence-{uuid.uuid4().hex}/{name}"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back (cuts lineage)."""
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/kgfence-{uuid.uuid4().hex}/{name}"
+    path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

@@ -20,8 +20,11 @@ from ..operators import triples as T
 from ..operators.cohorts import cohort_predicates as _cohort_predicates
 from ..operators.cohorts import connected_components
 from ..operators.ranking import materialize
+from ..operators.ranking import scratch_path
+from ..sources import ntriples as NT
+from . import ingest as I
 from .pipeline import OutlierJob
-from .tables import read_triples
+from .tables import NT_LINES, read_table, read_triples, table_path
 
 OUTLIER_COLUMNS = ("subject", "predicate", "lexical", "value", "cohort_id", "n", "q1", "q3", "lower", "upper")
 
@@ -414,3 +417,43 @@ def approx_predicate_cardinality(spark, folder):
 
 
 
+
+
+# --- N-Triples in and out --------------------------------------------------------------
+
+def _lines(spark, folder):
+    return NT.read_lines_table(spark, table_path(folder, NT_LINES))
+
+
+def ingest_ntriples(spark, folder):
+    """Dump lines to the stored triple table plus quarantine; returns the stored table."""
+    triples, _ = I.ingest_ntriples(_lines(spark, folder), scratch_path(spark, "triples"),
+                                   scratch_path(spark, "quarantine"))
+    return triples
+
+
+def ntriples_rejects(spark, folder):
+    return NT.ntriples_rejects(_lines(spark, folder))
+
+
+def dump_ingest_report(spark, folder):
+    return NT.dump_ingest_report(_lines(spark, folder))
+
+
+def write_ntriples(spark, folder):
+    """Export the triple table as N-Triples text and return the lines as written."""
+    path = scratch_path(spark, "ntriples")
+    NT.write_lines(NT.to_ntriples(read_triples(spark, folder)), path)
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def write_outliers(spark, folder):
+    """Write the exact-strategy outliers as text lines and return the lines as written."""
+    path = scratch_path(spark, "outliers")
+    I.write_outliers(_job(spark, folder, "exact").outliers, path)
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def detect_outliers_from_dump(spark, folder, strategy: str = "exact"):
+    return I.detect_outliers_from_dump(spark, table_path(folder, NT_LINES), scratch_path(spark, "dump_outliers"),
+                                       strategy)
