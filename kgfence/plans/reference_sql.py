@@ -1,25 +1,244 @@
-"""Plain-SQL statements of what some jobs return, used to test them.
+"""Plain-SQL statements of what the jobs return, used to test them.
 
-Each ``sql/<name>.sql`` file states one result over tables named ``triples``,
-``nt_lines``, ``triple_changes`` and ``ontology_classes`` in DuckDB's dialect; the
-text ``{other}`` inlines ``sql/other.sql`` as a subquery.  The statements are
-brute force on purpose (all pairs, whole-group windows): they say what the
-answer is, not how to compute it at scale.
+Each constant states one result in DuckDB's dialect over tables named
+``triples``, ``nt_lines``, ``triple_changes`` and ``ontology_classes``.  They are
+brute force on purpose (all subject pairs, whole-group windows, neighbourhood
+lists compared directly): they say what the answer is, not how to compute it at
+scale, and serve as the yardstick for the distributed plans.
 """
 
 from __future__ import annotations
 
-import re
-from importlib import resources
+_NUMERIC_TYPES = (
+    "'http://www.w3.org/2001/XMLSchema#double', 'http://www.w3.org/2001/XMLSchema#integer', "
+    "'http://www.w3.org/2001/XMLSchema#nonNegativeInteger', 'http://kg.example.org/datatype/squareKilometre'"
+)
+_LOCAL = "regexp_extract({0}, '[^/]*$')"
+_DECIMAL = r"'^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$'"
 
-_REF = re.compile(r"\{([a-z_]+)\}")
+NUMERIC_TRIPLES_SQL = f"""
+SELECT * FROM triples
+WHERE object_kind = 'literal' AND datatype IN ({_NUMERIC_TYPES})
+  AND NOT contains(predicate, 'wikiPageID') AND NOT contains(predicate, 'wikiPageRevisionID')
+  AND NOT contains(object, '^') AND regexp_matches(object, '[\\p{{Nd}}.][^\\p{{L}}]*$')
+"""
+
+# Distinct numeric facts by local names; value is the lexical form read as a finite decimal, else null.
+NUMERIC_FACTS_SQL = f"""
+SELECT subject, predicate, lexical,
+       CASE WHEN regexp_matches(lexical, {_DECIMAL}) AND isfinite(TRY_CAST(trim(lexical) AS DOUBLE))
+            THEN TRY_CAST(trim(lexical) AS DOUBLE) END AS value
+FROM (SELECT DISTINCT {_LOCAL.format('subject')} AS subject, {_LOCAL.format('predicate')} AS predicate,
+             object AS lexical FROM ({NUMERIC_TRIPLES_SQL}) n) f
+"""
+
+SUBJECT_PREDICATES_SQL = f"""
+SELECT {_LOCAL.format('subject')} AS subject, {_LOCAL.format('predicate')} AS predicate
+FROM ({NUMERIC_TRIPLES_SQL}) n
+"""
+
+TYPE_TOKENS_SQL = f"""
+SELECT {_LOCAL.format('subject')} AS subject, {_LOCAL.format('object')} AS token FROM triples
+WHERE predicate = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AND contains(object, 'http://kg.example.org/ontology')
+"""
+HYPERNYM_TOKENS_SQL = f"""
+SELECT {_LOCAL.format('subject')} AS subject, {_LOCAL.format('object')} || 'hypernym' AS token FROM triples
+WHERE predicate = 'http://lexicon.example.org/gold/hypernym'
+"""
+
+SUBJECT_TYPE_SETS_SQL = f"SELECT subject, list_sort(list(DISTINCT token)) AS types FROM ({TYPE_TOKENS_SQL}) t GROUP BY subject"
+SUBJECT_HYPERNYM_SETS_SQL = (
+    f"SELECT subject, list_sort(list(DISTINCT token)) AS hypernyms FROM ({HYPERNYM_TOKENS_SQL}) t GROUP BY subject")
+SUBJECT_FEATURES_SQL = f"""
+SELECT subject, list_sort(list(DISTINCT token)) AS features
+FROM ({TYPE_TOKENS_SQL} UNION ALL {HYPERNYM_TOKENS_SQL}) t GROUP BY subject
+"""
+
+ELIGIBLE_FEATURES_SQL = f"""
+SELECT subject, features FROM ({SUBJECT_FEATURES_SQL}) f
+WHERE subject IN (SELECT subject FROM ({NUMERIC_FACTS_SQL}) x)
+"""
+ELIGIBLE_SUBJECTS_SQL = f"SELECT subject FROM ({ELIGIBLE_FEATURES_SQL}) e"
+
+FEATURE_PROFILES_SQL = f"SELECT features, count(*) AS subjects FROM ({ELIGIBLE_FEATURES_SQL}) e GROUP BY features"
+
+FEATURE_VOCABULARY_SQL = f"""
+SELECT token, subjects, (row_number() OVER (ORDER BY subjects DESC, token) - 1)::INTEGER AS index
+FROM (SELECT token, count(*) AS subjects FROM (SELECT subject, unnest(features) AS token
+      FROM ({ELIGIBLE_FEATURES_SQL}) e) u GROUP BY token) c
+"""
+
+VOCABULARY_FEATURES_SQL = f"""
+SELECT subject, list_sort(list(index))::INTEGER[] AS indices
+FROM (SELECT subject, unnest(features) AS token FROM ({ELIGIBLE_FEATURES_SQL}) e) u
+JOIN ({FEATURE_VOCABULARY_SQL}) v USING (token) GROUP BY subject
+"""
+
+MINHASH_SIGNATURES_SQL = f"""
+SELECT subject,
+       min(((1 + i) * 1562431131 + 117392763) % 2038074743) AS h0,
+       min(((1 + i) * 1467211249 + 102948884) % 2038074743) AS h1,
+       min(((1 + i) * 662969971 + 2023087525) % 2038074743) AS h2
+FROM (SELECT subject, unnest(indices)::BIGINT AS i FROM ({VOCABULARY_FEATURES_SQL}) v) u GROUP BY subject
+"""
+
+
+def _jaccard(a: str, b: str) -> str:
+    return (f"(len(list_intersect({a}, {b}))::DOUBLE / "
+            f"(len({a}) + len({b}) - len(list_intersect({a}, {b})))::DOUBLE)")
+
+
+_HYP = "list_sort(list_filter({0}, lambda x: contains(x, 'hypernym')))"
+
+PAIR_SIMILARITY_SQL = f"""
+SELECT a.subject AS id1, b.subject AS id2,
+       CASE WHEN len({_HYP.format('a.features')}) > 0 AND {_HYP.format('a.features')} = {_HYP.format('b.features')}
+            THEN 1.0::DOUBLE ELSE {_jaccard('a.features', 'b.features')} END AS similarity
+FROM ({ELIGIBLE_FEATURES_SQL}) a, ({ELIGIBLE_FEATURES_SQL}) b
+"""
+
+EXACT_SIMILARITY_JOIN_SQL = f"SELECT * FROM ({PAIR_SIMILARITY_SQL}) p WHERE similarity > 0.6::DOUBLE"
+
+DISTANCE_SIMILARITY_JOIN_SQL = f"""
+SELECT * FROM (SELECT a.subject AS id1, b.subject AS id2, 1.0::DOUBLE - {_jaccard('a.features', 'b.features')} AS distance
+               FROM ({ELIGIBLE_FEATURES_SQL}) a, ({ELIGIBLE_FEATURES_SQL}) b WHERE a.subject <> b.subject) p
+WHERE distance < 0.45::DOUBLE
+"""
+
+LSH_SIMILARITY_JOIN_VOCABULARY_SQL = f"""
+WITH v AS ({VOCABULARY_FEATURES_SQL}), h AS ({MINHASH_SIGNATURES_SQL})
+SELECT * FROM (
+  SELECT a.subject AS id1, b.subject AS id2, 1.0::DOUBLE - {_jaccard('va.indices', 'vb.indices')} AS distance
+  FROM h a JOIN h b ON (a.h0 = b.h0 OR a.h1 = b.h1 OR a.h2 = b.h2) AND a.subject <> b.subject
+  JOIN v va ON va.subject = a.subject JOIN v vb ON vb.subject = b.subject) p
+WHERE distance < 0.45::DOUBLE
+"""
+
+
+def _cohorts(pairs_sql: str, keep_self: bool) -> str:
+    """Subjects with equal closed neighbourhoods; without self-pairs, isolated subjects drop out."""
+    nbrs = (f"SELECT id1 AS subject, id2 AS t FROM ({pairs_sql}) p" if keep_self else
+            f"SELECT id1 AS subject, id2 AS t FROM ({pairs_sql}) p UNION "
+            f"SELECT DISTINCT id1, id1 FROM ({pairs_sql}) q")
+    return f"""
+SELECT subject, min(subject) OVER (PARTITION BY neighbours) AS cohort_id,
+       count(*) OVER (PARTITION BY neighbours) AS cohort_size
+FROM (SELECT subject, list_sort(list(DISTINCT t)) AS neighbours FROM ({nbrs}) n GROUP BY subject) g
+"""
+
+
+NEIGHBOURHOODS_SQL = f"""
+SELECT id1 AS subject, list_sort(list(id2)) AS neighbours, count(*)::INTEGER AS size
+FROM ({EXACT_SIMILARITY_JOIN_SQL}) p GROUP BY id1
+"""
+COHORTS_SQL = _cohorts(EXACT_SIMILARITY_JOIN_SQL, True)
+COHORTS_LOSSLESS_SQL = _cohorts(DISTANCE_SIMILARITY_JOIN_SQL, False)
+COHORTS_VOCABULARY_SQL = _cohorts(LSH_SIMILARITY_JOIN_VOCABULARY_SQL, False)
+
+
+def _cohort_facts(cohorts_sql: str) -> str:
+    return f"""
+SELECT f.subject, f.predicate, f.lexical, f.value, c.cohort_id
+FROM ({NUMERIC_FACTS_SQL}) f JOIN ({cohorts_sql}) c USING (subject)
+"""
+
+
+COHORT_FACTS_SQL = _cohort_facts(COHORTS_SQL)
+COHORT_PREDICATES_SQL = f"SELECT cohort_id, predicate, count(*) AS facts FROM ({COHORT_FACTS_SQL}) c GROUP BY ALL"
+
+
+def _groups(cohort_facts_sql: str) -> str:
+    return f"""
+SELECT cohort_id, predicate, count(*) AS n, count(DISTINCT subject) AS subjects
+FROM ({cohort_facts_sql}) c WHERE value IS NOT NULL GROUP BY cohort_id, predicate
+"""
+
+
+PROPERTY_GROUPS_SQL = _groups(COHORT_FACTS_SQL)
+LARGE_GROUPS_SQL = f"SELECT * FROM ({PROPERTY_GROUPS_SQL}) g WHERE n > 10"
+
+
+def _fences(valued_sql: str, keys: str) -> str:
+    """Type-6 quartiles and 1.5 IQR fences per group of more than ten valued facts."""
+    return f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY value) AS r, count(*) OVER (PARTITION BY {keys}) AS n
+  FROM ({valued_sql}) v WHERE value IS NOT NULL
+), pos AS (
+  SELECT DISTINCT {keys}, n, least(greatest(0.25 * (n + 1), 1), n)::DOUBLE AS p1,
+         least(greatest(0.75 * (n + 1), 1), n)::DOUBLE AS p3 FROM ranked WHERE n > 10
+), q AS (
+  SELECT {keys}, n,
+    max(CASE WHEN r = floor(p1) THEN value END) + (p1 - floor(p1)) *
+      (max(CASE WHEN r = ceil(p1) THEN value END) - max(CASE WHEN r = floor(p1) THEN value END)) AS q1,
+    max(CASE WHEN r = floor(p3) THEN value END) + (p3 - floor(p3)) *
+      (max(CASE WHEN r = ceil(p3) THEN value END) - max(CASE WHEN r = floor(p3) THEN value END)) AS q3
+  FROM pos JOIN ranked USING ({keys}, n) GROUP BY {keys}, n, p1, p3
+)
+SELECT {keys}, n, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q
+"""
+
+
+def _outliers(valued_sql: str, keys: str, extra: str) -> str:
+    return f"""
+SELECT v.subject, v.predicate, v.lexical, v.value{extra}, f.n, f.q1, f.q3, f.lower, f.upper
+FROM ({valued_sql}) v JOIN ({_fences(valued_sql, keys)}) f USING ({keys})
+WHERE v.value < f.lower OR v.value > f.upper
+"""
+
+
+GROUP_QUARTILES_SQL = f"SELECT cohort_id, predicate, n, q1, q3 FROM ({_fences(COHORT_FACTS_SQL, 'cohort_id, predicate')}) f"
+IQR_FENCES_SQL = _fences(COHORT_FACTS_SQL, "cohort_id, predicate")
+OUTLIERS_EXACT_SQL = _outliers(COHORT_FACTS_SQL, "cohort_id, predicate", ", v.cohort_id")
+OUTLIERS_LOSSLESS_SQL = _outliers(_cohort_facts(COHORTS_LOSSLESS_SQL), "cohort_id, predicate", ", v.cohort_id")
+OUTLIERS_VOCABULARY_SQL = _outliers(_cohort_facts(COHORTS_VOCABULARY_SQL), "cohort_id, predicate", ", v.cohort_id")
+GLOBAL_PREDICATE_OUTLIERS_SQL = _outliers(NUMERIC_FACTS_SQL, "predicate", "")
+
+_TRIPLE_FILTERS = {
+    "literal_triples": "object_kind = 'literal'",
+    "numeric_datatype_triples": f"object_kind = 'literal' AND datatype IN ({_NUMERIC_TYPES})",
+    "exclude_predicates": "NOT contains(predicate, 'wikiPageID') AND NOT contains(predicate, 'wikiPageRevisionID')",
+    "numeric_lexical_triples":
+        "object_kind = 'literal' AND NOT contains(object, '^') AND regexp_matches(object, '[\\p{Nd}.][^\\p{L}]*$')",
+    "hypernym_triples": "predicate = 'http://lexicon.example.org/gold/hypernym'",
+    "type_triples":
+        "predicate = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AND contains(object, 'http://kg.example.org/ontology')",
+}
+
+STATEMENTS = {
+    **{name: f"SELECT * FROM triples WHERE {cond}" for name, cond in _TRIPLE_FILTERS.items()},
+    "numeric_facts": NUMERIC_FACTS_SQL,
+    "subject_predicates": SUBJECT_PREDICATES_SQL,
+    "subject_type_sets": SUBJECT_TYPE_SETS_SQL,
+    "subject_hypernym_sets": SUBJECT_HYPERNYM_SETS_SQL,
+    "subject_features": SUBJECT_FEATURES_SQL,
+    "eligible_subjects": ELIGIBLE_SUBJECTS_SQL,
+    "feature_profiles": FEATURE_PROFILES_SQL,
+    "feature_vocabulary": FEATURE_VOCABULARY_SQL,
+    "vocabulary_features": VOCABULARY_FEATURES_SQL,
+    "minhash_signatures": MINHASH_SIGNATURES_SQL,
+    "exact_similarity_join": EXACT_SIMILARITY_JOIN_SQL,
+    "distance_similarity_join": DISTANCE_SIMILARITY_JOIN_SQL,
+    "lsh_similarity_join_vocabulary": LSH_SIMILARITY_JOIN_VOCABULARY_SQL,
+    "neighbourhoods": NEIGHBOURHOODS_SQL,
+    "cohorts": COHORTS_SQL,
+    "cohorts_lossless": COHORTS_LOSSLESS_SQL,
+    "cohort_facts": COHORT_FACTS_SQL,
+    "cohort_predicates": COHORT_PREDICATES_SQL,
+    "property_groups": PROPERTY_GROUPS_SQL,
+    "large_groups": LARGE_GROUPS_SQL,
+    "group_quartiles": GROUP_QUARTILES_SQL,
+    "iqr_fences": IQR_FENCES_SQL,
+    "outliers_exact": OUTLIERS_EXACT_SQL,
+    "outliers_lossless": OUTLIERS_LOSSLESS_SQL,
+    "outliers_vocabulary": OUTLIERS_VOCABULARY_SQL,
+    "global_predicate_outliers": GLOBAL_PREDICATE_OUTLIERS_SQL,
+}
 
 
 def names() -> list[str]:
-    folder = resources.files(__package__).joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(STATEMENTS)
 
 
 def statement(name: str) -> str:
-    text = resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
-    return _REF.sub(lambda m: statement(m.group(1)), text)
+    return STATEMENTS[name]
