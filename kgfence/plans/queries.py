@@ -22,9 +22,13 @@ from ..operators.cohorts import connected_components
 from ..operators.ranking import materialize
 from ..operators.ranking import scratch_path
 from ..sources import ntriples as NT
+from ..streaming import feeds as SF
+from . import changes as CH
+from . import history as H
 from . import ingest as I
+from .ontology import class_ancestors as _class_ancestors
 from .pipeline import OutlierJob
-from .tables import NT_LINES, read_table, read_triples, table_path
+from .tables import NT_LINES, ONTOLOGY_CLASSES, TRIPLE_CHANGES, read_table, read_triples, table_path
 
 OUTLIER_COLUMNS = ("subject", "predicate", "lexical", "value", "cohort_id", "n", "q1", "q3", "lower", "upper")
 
@@ -457,3 +461,97 @@ def write_outliers(spark, folder):
 def detect_outliers_from_dump(spark, folder, strategy: str = "exact"):
     return I.detect_outliers_from_dump(spark, table_path(folder, NT_LINES), scratch_path(spark, "dump_outliers"),
                                        strategy)
+
+
+# --- edit feed ---------------------------------------------------------------------------
+
+def _changes(spark, folder):
+    return read_table(spark, folder, TRIPLE_CHANGES)
+
+
+def apply_triple_changes(spark, folder):
+    """Merge the feed into a stored copy of the triple table and return the current graph."""
+    store = CH.GraphStore(spark, scratch_path(spark, "graph"))
+    store.initialise(read_triples(spark, folder))
+    store.apply(_changes(spark, folder))
+    return store.triples()
+
+
+def outlier_history_merge(spark, folder):
+    triples = read_triples(spark, folder)
+    run1 = OutlierJob(triples, "exact").outliers
+    graph = CH.apply_triple_changes(triples, _changes(spark, folder))
+    run2 = OutlierJob(materialize(graph, "graph_after_changes"), "exact").outliers
+    h = materialize(H.merge_run(H.empty_history(spark), run1, 1), "history_1")
+    return H.merge_run(h, run2, 2)
+
+
+def lsh_model_apply_new_subjects(spark, folder, max_distance: float = 0.45):
+    """Match subjects first seen in the feed against the graph with the fitted vocabulary and MinHash."""
+    triples = read_triples(spark, folder)
+    job = OutlierJob(triples, "vocabulary")
+    adds = CH.valid_changes(_changes(spark, folder)).where(F.col("op") == "add")
+    known_subjects = triples.select(local_name("subject").alias("subject")).distinct()
+    new_feats = FT.subject_features(adds.select(*NT.TRIPLE_COLUMNS))
+    new_feats = new_feats.join(known_subjects, "subject", "left_anti")
+    new_profiles = new_feats.select(F.col("subject").alias("profile"), F.lit(1).alias("subjects"), "features")
+    new_sets = FT.profile_indices(new_profiles, job.vocabulary)
+    new_sig = FT.minhash(new_sets)
+    hcols = ["h0", "h1", "h2"]
+    a = new_sig.select(F.col("profile").alias("new_subject"),
+                       F.explode(F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).alias("h"))
+                                           for i, c in enumerate(hcols)])).alias("kh"))
+    b = job.signatures.select(F.col("profile").alias("p2"),
+                              F.explode(F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).alias("h"))
+                                                  for i, c in enumerate(hcols)])).alias("kh"))
+    cands = a.join(b, "kh").select("new_subject", "p2").distinct()
+    s1 = new_sets.select(F.col("profile").alias("new_subject"), F.col("indices").alias("_a"))
+    s2 = job.profile_sets.select(F.col("profile").alias("p2"), F.col("indices").alias("_b"))
+    scored = cands.join(s1, "new_subject").join(s2, "p2").select(
+        "new_subject", "p2", (F.lit(1.0) - S.jaccard(F.col("_a"), F.col("_b"))).alias("distance"))
+    kept = scored.where(F.col("distance") < F.lit(max_distance))
+    members = job.members.select(F.col("profile").alias("p2"), "subject")
+    return kept.join(members, "p2").select("new_subject", "subject", "distance")
+
+
+def class_ancestors(spark, folder):
+    return _class_ancestors(read_table(spark, folder, ONTOLOGY_CLASSES))
+
+
+# --- streaming -----------------------------------------------------------------------------
+
+def _stream_dirs(spark, name):
+    root = scratch_path(spark, name)
+    return root, f"{root}/out", f"{root}/quarantine", f"{root}/checkpoint"
+
+
+def stream_dedupe_changes(spark, folder):
+    _, out, quarantine, ckpt = _stream_dirs(spark, "dedupe_changes")
+    return SF.dedupe_changes(spark, table_path(folder, TRIPLE_CHANGES), out, quarantine, ckpt).select(
+        *CH.CHANGE_COLUMNS)
+
+
+def stream_late_changes(spark, folder):
+    _, out, _, ckpt = _stream_dirs(spark, "late_changes")
+    return SF.late_changes(spark, table_path(folder, TRIPLE_CHANGES), out, ckpt)
+
+
+def stream_edit_counts_hourly(spark, folder):
+    _, out, _, ckpt = _stream_dirs(spark, "edit_counts")
+    return SF.edit_counts_hourly(spark, table_path(folder, TRIPLE_CHANGES), out, ckpt)
+
+
+def stream_graph_state(spark, folder):
+    root, out, _, ckpt = _stream_dirs(spark, "graph_state")
+    return SF.graph_state(spark, read_triples(spark, folder), table_path(folder, TRIPLE_CHANGES), out, ckpt)
+
+
+def stream_outliers(spark, folder):
+    root, out, _, ckpt = _stream_dirs(spark, "stream_outliers")
+    return SF.outliers_over_feed(spark, read_triples(spark, folder), table_path(folder, TRIPLE_CHANGES),
+                                 f"{root}/graph", out, ckpt)
+
+
+def stream_ingest_ntriples(spark, folder):
+    _, out, quarantine, ckpt = _stream_dirs(spark, "ingest")
+    return SF.ingest_lines(spark, table_path(folder, NT_LINES), out, quarantine, ckpt)

@@ -205,7 +205,51 @@ _TRIPLE_FILTERS = {
         "predicate = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AND contains(object, 'http://kg.example.org/ontology')",
 }
 
+_VALID_CHANGES = """
+SELECT DISTINCT ON (change_id) change_id, revision_id, lower(trim(op)) AS op, subject, predicate, object, object_kind,
+       datatype, lang, event_time, ingest_time
+FROM triple_changes WHERE lower(trim(op)) IN ('add', 'delete') AND event_time IS NOT NULL
+"""
+_TRIPLE = "subject, predicate, object, object_kind, datatype, lang"
+
+# The latest valid change per triple decides; triples without changes keep their presence.
+APPLY_TRIPLE_CHANGES_SQL = f"""
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY {_TRIPLE} ORDER BY event_time DESC, change_id DESC) AS r
+  FROM ({_VALID_CHANGES}) v
+)
+SELECT DISTINCT {_TRIPLE} FROM triples t
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.r = 1 AND l.subject IS NOT DISTINCT FROM t.subject
+  AND l.predicate IS NOT DISTINCT FROM t.predicate AND l.object IS NOT DISTINCT FROM t.object
+  AND l.object_kind IS NOT DISTINCT FROM t.object_kind AND l.datatype IS NOT DISTINCT FROM t.datatype
+  AND l.lang IS NOT DISTINCT FROM t.lang)
+UNION
+SELECT {_TRIPLE} FROM latest WHERE r = 1 AND op = 'add'
+"""
+
+STREAM_LATE_CHANGES_SQL = """
+SELECT change_id, subject, predicate, event_time, ingest_time,
+       (epoch_us(ingest_time) - epoch_us(event_time)) / 1e6 AS delay_seconds
+FROM (SELECT DISTINCT ON (change_id) * FROM triple_changes WHERE lower(trim(op)) IN ('add', 'delete')) c
+WHERE event_time IS NULL OR epoch_us(ingest_time) - epoch_us(event_time) > 7200000000::BIGINT
+"""
+
+CLASS_ANCESTORS_SQL = """
+WITH RECURSIVE r(class_iri, ancestor_iri, distance) AS (
+  SELECT class_iri, parent_iri, 1 FROM ontology_classes WHERE parent_iri IS NOT NULL
+  UNION ALL
+  SELECT r.class_iri, c.parent_iri, r.distance + 1 FROM r JOIN ontology_classes c ON c.class_iri = r.ancestor_iri
+  WHERE c.parent_iri IS NOT NULL AND r.distance < 64
+)
+SELECT class_iri, ancestor_iri, min(distance)::INTEGER AS distance FROM r GROUP BY class_iri, ancestor_iri
+"""
+
 STATEMENTS = {
+    "apply_triple_changes": APPLY_TRIPLE_CHANGES_SQL,
+    "stream_graph_state": APPLY_TRIPLE_CHANGES_SQL,
+    "stream_dedupe_changes": _VALID_CHANGES,
+    "stream_late_changes": STREAM_LATE_CHANGES_SQL,
+    "class_ancestors": CLASS_ANCESTORS_SQL,
     **{name: f"SELECT * FROM triples WHERE {cond}" for name, cond in _TRIPLE_FILTERS.items()},
     "numeric_facts": NUMERIC_FACTS_SQL,
     "subject_predicates": SUBJECT_PREDICATES_SQL,
