@@ -75,10 +75,11 @@ class OutlierJob:
 
     @cached_property
     def eligible_features(self) -> DataFrame:
+        """(subject, features) of every subject with a feature and a fact; written once."""
         f = FT.eligible_features(self.features, self.facts)
         if self.strip_generic:
             f = FT.strip_supertypes(f).where(F.size("features") > 0)
-        return f
+        return self._keep(f, "eligible_features")
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -132,8 +133,13 @@ class OutlierJob:
 
     @cached_property
     def cohorts(self) -> DataFrame:
-        """(subject, cohort_id, cohort_size)."""
-        return C.subject_cohorts(self.members, self.profile_cohorts)
+        """(subject, cohort_id, cohort_size).
+
+        Subjects reach their cohort with one equi-join on the feature array, so the
+        subject-level data is joined once; the profile-level tables are small.
+        """
+        by_features = self.profiles.select("features", "profile").join(self.profile_cohorts, "profile")
+        return self.eligible_features.join(by_features, "features").select("subject", "cohort_id", "cohort_size")
 
     @cached_property
     def cohort_facts(self) -> DataFrame:
