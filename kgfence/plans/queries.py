@@ -164,23 +164,30 @@ def lsh_similarity_join_hashing(spark, folder):
 
 
 def lsh_pair_recall(spark, folder):
-    """Share of lossless similar pairs that each MinHash join finds, counted on profile pairs."""
+    """Share of lossless similar pairs that each MinHash join finds.
+
+    Counted on profile pairs weighted by the subject pairs each stands for, with one
+    tagged aggregation per method: no subject pairs are built.
+    """
     triples = read_triples(spark, folder)
-    lossless = OutlierJob(triples, "lossless")
-    truth = _weighted_pairs(lossless)
-    rows = []
+    truth = _weighted_pairs(OutlierJob(triples, "lossless"))
+    parts = [spark.createDataFrame([(m, None, None, 0, 0, 0) for m in ("vocabulary", "hashing")],
+                                   "method string, p1 string, p2 string, w bigint, t int, f int")]
     for method in ("vocabulary", "hashing"):
-        job = OutlierJob(triples, method)
-        found = _weighted_pairs(job)
-        both = found.join(truth.select("p1", "p2"), ["p1", "p2"])
-        rows.append(
-            found.agg(F.sum("w").alias("found_pairs"))
-            .crossJoin(both.agg(F.sum("w").alias("true_pairs")))
-            .crossJoin(truth.agg(F.sum("w").alias("lossless_pairs")))
-            .select(F.lit(method).alias("method"), "lossless_pairs", "found_pairs", "true_pairs"))
-    out = rows[0].unionByName(rows[1])
-    out = out.select("method", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                 for c in ("lossless_pairs", "found_pairs", "true_pairs")])
+        found = _weighted_pairs(OutlierJob(triples, method))
+        parts.append(truth.select(F.lit(method).alias("method"), "p1", "p2", "w", F.lit(1).alias("t"),
+                                  F.lit(0).alias("f")))
+        parts.append(found.select(F.lit(method).alias("method"), "p1", "p2", "w", F.lit(0).alias("t"),
+                                  F.lit(1).alias("f")))
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    per_pair = tagged.groupBy("method", "p1", "p2").agg(F.max("w").alias("w"), F.max("t").alias("t"),
+                                                        F.max("f").alias("f"))
+    out = per_pair.groupBy("method").agg(
+        F.sum(F.col("w") * F.col("t")).cast("bigint").alias("lossless_pairs"),
+        F.sum(F.col("w") * F.col("f")).cast("bigint").alias("found_pairs"),
+        F.sum(F.col("w") * F.col("t") * F.col("f")).cast("bigint").alias("true_pairs"))
     return out.withColumn("recall", F.when(F.col("lossless_pairs") == 0, F.lit(1.0))
                           .otherwise(F.col("true_pairs") / F.col("lossless_pairs")))
 
@@ -355,19 +362,25 @@ def unscored_facts(spark, folder):
 
 
 def strategy_comparison(spark, folder):
+    """Outliers of each strategy against the exact strategy's, by one tagged aggregation."""
     triples = read_triples(spark, folder)
     keys = ["subject", "predicate", "lexical"]
+    strategies = ("exact", "lossless", "vocabulary", "hashing")
     exact = OutlierJob(triples, "exact").outliers.select(*keys)
-    exact_n = exact.agg(F.count("*").alias("_e"))
-    parts = []
-    for name in ("exact", "lossless", "vocabulary", "hashing"):
+    parts = [spark.createDataFrame([(s, None, None, None, 0, 0) for s in strategies],
+                                   "strategy string, subject string, predicate string, lexical string, a int, e int")]
+    for name in strategies:
         o = exact if name == "exact" else OutlierJob(triples, name).outliers.select(*keys)
-        shared = o.join(exact, keys).agg(F.count("*").alias("shared_with_exact"))
-        parts.append(o.agg(F.count("*").alias("outliers")).crossJoin(shared).crossJoin(exact_n)
-                     .select(F.lit(name).alias("strategy"), "outliers", "shared_with_exact", "_e"))
-    out = parts[0]
+        parts.append(o.select(F.lit(name).alias("strategy"), *keys, F.lit(1).alias("a"), F.lit(0).alias("e")))
+        parts.append(exact.select(F.lit(name).alias("strategy"), *keys, F.lit(0).alias("a"), F.lit(1).alias("e")))
+    tagged = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        tagged = tagged.unionByName(p)
+    per_fact = tagged.groupBy("strategy", *keys).agg(F.max("a").alias("a"), F.max("e").alias("e"))
+    out = per_fact.groupBy("strategy").agg(
+        F.sum("a").cast("bigint").alias("outliers"),
+        F.sum(F.col("a") * F.col("e")).cast("bigint").alias("shared_with_exact"),
+        F.sum("e").cast("bigint").alias("_e"))
     denom = F.col("outliers") + F.col("_e") - F.col("shared_with_exact")
     return out.select("strategy", "outliers", "shared_with_exact",
                       F.when(denom == 0, F.lit(1.0)).otherwise(F.col("shared_with_exact") / denom)
