@@ -74,6 +74,9 @@ def cohort_facts(facts: DataFrame, subject_cohort: DataFrame) -> DataFrame:
         "subject", "predicate", "lexical", "value", "cohort_id")
 
 
+neighbourhood_facts = cohort_facts
+
+
 def cohort_predicates(cohort_facts_df: DataFrame) -> DataFrame:
     return cohort_facts_df.groupBy("cohort_id", "predicate").agg(F.count("*").alias("facts"))
 

@@ -122,6 +122,17 @@ def lsh_profile_pairs(sets: DataFrame, signatures: DataFrame, set_col: str = "in
     return _distance_pairs(cands, sets, set_col, max_distance)
 
 
+def lsh_similarity_join(sets: DataFrame, signatures: DataFrame, set_col: str = "indices",
+                        max_distance: float = config.MAX_DISTANCE) -> DataFrame:
+    """The MinHash similarity self-join; see :func:`lsh_profile_pairs`."""
+    return lsh_profile_pairs(sets, signatures, set_col, max_distance)
+
+
+def clean_pairs(pairs: DataFrame, left: str = "id1", right: str = "id2") -> DataFrame:
+    """Drop pairs with a missing id and self-pairs."""
+    return pairs.where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right)))
+
+
 def subject_pairs(profile_pairs: DataFrame, members: DataFrame, score: str, keep_self: bool) -> DataFrame:
     """Expand profile pairs to subject pairs; ``members`` is (subject, profile).
 
@@ -131,7 +142,7 @@ def subject_pairs(profile_pairs: DataFrame, members: DataFrame, score: str, keep
     m1 = members.select(F.col("subject").alias("id1"), F.col("profile").alias("p1"))
     m2 = members.select(F.col("subject").alias("id2"), F.col("profile").alias("p2"))
     out = profile_pairs.join(m1, "p1").join(m2, "p2").select("id1", "id2", score)
-    return out if keep_self else out.where(F.col("id1") != F.col("id2"))
+    return out if keep_self else clean_pairs(out)
 
 
 def containment_pairs(pairs: DataFrame, features: DataFrame) -> DataFrame:

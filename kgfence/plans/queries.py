@@ -484,8 +484,7 @@ def _changes(spark, folder):
 
 def apply_triple_changes(spark, folder):
     """Merge the feed into a stored copy of the triple table and return the current graph."""
-    store = CH.GraphStore(spark, scratch_path(spark, "graph"))
-    store.initialise(read_triples(spark, folder))
+    store = CH.GraphStore(spark, scratch_path(spark, "graph"), read_triples(spark, folder))
     store.apply(_changes(spark, folder))
     return store.triples()
 

@@ -37,6 +37,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return ranked.select("dump", "line_no", "line")
 
 
+def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
+    """N-Triples text files as a triple table (subject, predicate, object, object_kind, datatype, lang).
+
+    Malformed lines are left out; ``ntriples_rejects`` over the same lines lists them.
+    """
+    return parse_lines(read_text_lines(spark, path)).select(*TRIPLE_COLUMNS)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_class", N.line_class("line"))
 
