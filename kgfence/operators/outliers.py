@@ -142,7 +142,11 @@ def approx_iqr_outliers(facts: DataFrame, keys=GROUP_KEYS, limit: int = config.G
              F.percentile_approx("value", [0.25, 0.75], accuracy).alias("_q"))
         .select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
     )
-    fences = with_fences(exact.unionByName(approx), k)
-    out = valued.join(fences, keys).where((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
     cols = ["subject", "predicate", "lexical", "value", *[c for c in keys if c != "predicate"], *FENCE_COLUMNS]
-    return out.select(*cols)
+
+    def flagged(q: DataFrame) -> DataFrame:
+        # Each branch joins its own fences; the union comes last, over disjoint groups.
+        out = valued.join(with_fences(q, k), keys)
+        return out.where((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).select(*cols)
+
+    return flagged(exact).unionByName(flagged(approx))

@@ -72,3 +72,25 @@ def test_no_scored_group_gives_empty_result(spark):
 def test_unknown_strategy_is_rejected(golden):
     with pytest.raises(ValueError):
         OutlierJob(golden, "cartesian")
+
+
+@pytest.mark.parametrize("strategy", ["exact", "lossless", "vocabulary", "hashing"])
+def test_empty_graph_gives_empty_results(spark, strategy):
+    job = OutlierJob(triples_df(spark, []), strategy)
+    assert job.outliers.count() == 0 and job.cohorts.count() == 0
+
+
+def test_dump_job_without_scored_groups_writes_empty_output(spark, tmp_path):
+    from kgfence.plans.ingest import detect_outliers_from_dump
+    (tmp_path / "in").mkdir()
+    # Made-up dump with one small group only.
+    (tmp_path / "in" / "d.nt").write_text(
+        "<http://kg.example.org/resource/A> <http://www.w3.org/1999/02/22-rdf-syntax-ns#type> "
+        "<http://kg.example.org/ontology/Town> .\n"
+        "<http://kg.example.org/resource/A> <http://kg.example.org/ontology/v> "
+        "\"5\"^^<http://www.w3.org/2001/XMLSchema#integer> .\n")
+    out = str(tmp_path / "out")
+    assert detect_outliers_from_dump(spark, str(tmp_path / "in"), out, "exact").count() == 0
+    with pytest.raises(ValueError):
+        detect_outliers_from_dump(spark, str(tmp_path / "in"), str(tmp_path / "other"), "Exact")
+    assert not (tmp_path / "other").exists()
