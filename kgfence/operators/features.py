@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.terms import local_name
-from .ranking import dense_rank_global
+from .ranking import row_rank_global
 from .triples import _identity, hypernym_triples, type_triples
 
 
@@ -102,7 +102,7 @@ def feature_vocabulary(profiles: DataFrame) -> DataFrame:
     distributed rank, so the vocabulary never passes through one task or the driver.
     """
     counts = profile_tokens(profiles).groupBy("token").agg(F.sum("subjects").alias("subjects"))
-    ranked = dense_rank_global(counts, [F.col("subjects").desc(), F.col("token").asc()], "index")
+    ranked = row_rank_global(counts, [F.col("subjects").desc(), F.col("token").asc()], "index")
     return ranked.select("token", "subjects", (F.col("index") - 1).cast("int").alias("index"))
 
 

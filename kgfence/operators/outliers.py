@@ -39,37 +39,52 @@ def large_groups(groups: DataFrame, limit: int = config.GROUP_SIZE_LIMIT) -> Dat
     return groups.where(F.col("n") > limit)
 
 
-def _fenced_slices(facts: DataFrame, keys, limit: int, k: float):
-    """Numbered rows of the scored groups and per-slice quartiles and fences."""
-    keys = list(keys)
+def _ranked(facts: DataFrame, keys):
     valued = facts.where(F.col("value").isNotNull())
-    rows, slices = group_slices(valued, keys, ["value", "subject", "lexical"], "quartiles")
-    slices = slices.where(F.col("_n") > limit)
+    return group_slices(valued, list(keys), ["value", "subject", "lexical"], "quantiles")
+
 
-    # Each slice holds some of the four ranks x[floor], x[ceil] of q1 and q3.
+def _quantiles_from(rows: DataFrame, slices: DataFrame, keys, ps, names, min_size: int) -> DataFrame:
+    """Type-6 quantiles from numbered rows: each slice contributes the ranks it holds."""
+    keys = list(keys)
+    slices = slices.where(F.col("_n") > min_size)
     n = F.col("_n")
-    p1, p3 = _position(n, 0.25), _position(n, 0.75)
-    wanted = F.array(
-        F.struct(F.lit("lo1").alias("which"), F.floor(p1).alias("r")),
-        F.struct(F.lit("hi1").alias("which"), F.ceil(p1).alias("r")),
-        F.struct(F.lit("lo3").alias("which"), F.floor(p3).alias("r")),
-        F.struct(F.lit("hi3").alias("which"), F.ceil(p3).alias("r")),
-    )
-    targets = (
-        slices.select(*keys, "_n", "_first", "_off", "_cnt", F.explode(wanted).alias("t"))
-        .where((F.col("t.r") > F.col("_off")) & (F.col("t.r") <= F.col("_off") + F.col("_cnt")))
-        .select(*keys, "_n", F.col("t.which").alias("which"),
-                (F.col("_first") + F.col("t.r") - F.col("_off") - 1).alias("_rid"))
-    )
+    wanted = []
+    for p, name in zip(ps, names):
+        pos = _position(n, p)
+        wanted.append(F.struct(F.lit(name + "_lo").alias("which"), F.floor(pos).alias("r")))
+        wanted.append(F.struct(F.lit(name + "_hi").alias("which"), F.ceil(pos).alias("r")))
+    targets = (slices.select(*keys, "_n", "_first", "_off", "_cnt", F.explode(F.array(*wanted)).alias("t"))
+               .where((F.col("t.r") > F.col("_off")) & (F.col("t.r") <= F.col("_off") + F.col("_cnt")))
+               .select(*keys, "_n", F.col("t.which").alias("which"),
+                       (F.col("_first") + F.col("t.r") - F.col("_off") - 1).alias("_rid")))
     picked = targets.join(rows.select("_rid", "value"), "_rid")
-    stats = picked.groupBy(*keys, "_n").agg(
-        *[F.max(F.when(F.col("which") == w, F.col("value"))).alias(w) for w in ("lo1", "hi1", "lo3", "hi3")])
-    f1 = _position(F.col("_n"), 0.25) - F.floor(_position(F.col("_n"), 0.25))
-    f3 = _position(F.col("_n"), 0.75) - F.floor(_position(F.col("_n"), 0.75))
-    q1 = F.col("lo1") + f1 * (F.col("hi1") - F.col("lo1"))
-    q3 = F.col("lo3") + f3 * (F.col("hi3") - F.col("lo3"))
-    quart = stats.select(*keys, F.col("_n").cast("bigint").alias("n"), q1.alias("q1"), q3.alias("q3"))
-    return rows, slices, with_fences(quart, k)
+    aggs = [F.max(F.when(F.col("which") == f"{name}_{end}", F.col("value"))).alias(f"{name}_{end}")
+            for name in names for end in ("lo", "hi")]
+    stats = picked.groupBy(*keys, "_n").agg(*aggs)
+    cols = []
+    for p, name in zip(ps, names):
+        pos = _position(F.col("_n"), p)
+        lo, hi = F.col(name + "_lo"), F.col(name + "_hi")
+        cols.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(name))
+    return stats.select(*keys, F.col("_n").cast("bigint").alias("n"), *cols)
+
+
+def group_quantiles(facts: DataFrame, keys, ps=(0.25, 0.75), names=("q1", "q3"), min_size: int = 0) -> DataFrame:
+    """Type-6 quantiles ``ps`` of the valued facts of each group with more than ``min_size`` of them.
+
+    Returns (keys..., n, <names>...).  Uses the balanced ranking, so a hot group is
+    spread over many tasks.
+    """
+    rows, slices = _ranked(facts, keys)
+    return _quantiles_from(rows, slices, keys, ps, names, min_size)
+
+
+def _fenced_slices(facts: DataFrame, keys, limit: int, k: float):
+    """Numbered rows of the valued facts, the slices of scored groups, and their fences."""
+    rows, slices = _ranked(facts, keys)
+    quart = _quantiles_from(rows, slices, keys, (0.25, 0.75), ("q1", "q3"), limit)
+    return rows, slices.where(F.col("_n") > limit), with_fences(quart, k)
 
 
 def with_fences(quartiles: DataFrame, k: float = config.FENCE_K) -> DataFrame:

@@ -87,8 +87,6 @@ def row_rank_global(df: DataFrame, order, out: str = "rank") -> DataFrame:
     )
 
 
-dense_rank_global = row_rank_global
-
 
 def group_slices(df: DataFrame, keys, order, name: str = "group_rank"):
     """Numbered rows and their per-(partition, group) slices with offsets and group sizes.

@@ -145,14 +145,19 @@ def subject_pairs(profile_pairs: DataFrame, members: DataFrame, score: str, keep
     return out if keep_self else clean_pairs(out)
 
 
-def containment_pairs(pairs: DataFrame, features: DataFrame) -> DataFrame:
-    """Pairs whose sets are equal or where one is a proper subset of the other."""
-    f1 = features.select(F.col("subject").alias("id1"), F.col("features").alias("_a"))
-    f2 = features.select(F.col("subject").alias("id2"), F.col("features").alias("_b"))
-    inter = F.size(F.array_intersect("_a", "_b"))
-    la, lb = F.size("_a"), F.size("_b")
-    relation = (F.when((inter == la) & (inter == lb), "equal")
-                .when(inter == la, "left_in_right")
-                .when(inter == lb, "right_in_left"))
-    return (pairs.select("id1", "id2").join(f1, "id1").join(f2, "id2")
-            .select("id1", "id2", relation.alias("relation")).where(F.col("relation").isNotNull()))
+def containment_relation(a: Column, b: Column) -> Column:
+    """'equal', 'left_in_right' (a is a proper subset of b), 'right_in_left', or null; distinct arrays."""
+    inter = F.size(F.array_intersect(a, b))
+    la, lb = F.size(a), F.size(b)
+    return (F.when((inter == la) & (inter == lb), "equal")
+            .when(inter == la, "left_in_right").when(inter == lb, "right_in_left"))
+
+
+def containment_pairs(profile_pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Profile pairs whose feature sets are equal or where one contains the other: (p1, p2, relation)."""
+    sets = profiles.select("profile", "features")
+    pairs = (profile_pairs.select("p1", "p2")
+             .join(sets.select(F.col("profile").alias("p1"), F.col("features").alias("_a")), "p1")
+             .join(sets.select(F.col("profile").alias("p2"), F.col("features").alias("_b")), "p2"))
+    rel = containment_relation(F.col("_a"), F.col("_b"))
+    return pairs.select("p1", "p2", rel.alias("relation")).where(F.col("relation").isNotNull())

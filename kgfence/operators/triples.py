@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.terms import contains_any, decimal_value, local_name, looks_numeric
+from ..functions.terms import contains_any, decimal_value, is_decimal, local_name, looks_numeric
 
 TRIPLE_COLUMNS = ("subject", "predicate", "object", "object_kind", "datatype", "lang")
 FACT_COLUMNS = ("subject", "predicate", "lexical", "value")
@@ -109,8 +109,7 @@ def malformed_numeric_literals(triples: DataFrame, numeric_datatypes=config.NUME
                                excluded=config.EXCLUDED_PREDICATES) -> DataFrame:
     """Numeric-typed literals that the fact extraction drops or cannot read, with the reason."""
     lex = F.col("lexical")
-    v = F.when(F.col("lexical").rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"),
-               F.trim(lex).try_cast("double"))
+    v = F.when(is_decimal(lex), F.trim(lex).try_cast("double"))
     reason = (
         F.when(lex.contains("^"), "caret")
         .when(~looks_numeric(lex), "not_numeric")

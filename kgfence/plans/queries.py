@@ -30,9 +30,6 @@ from .ontology import class_ancestors as _class_ancestors
 from .pipeline import OutlierJob
 from .tables import NT_LINES, ONTOLOGY_CLASSES, TRIPLE_CHANGES, read_table, read_triples, table_path
 
-OUTLIER_COLUMNS = ("subject", "predicate", "lexical", "value", "cohort_id", "n", "q1", "q3", "lower", "upper")
-
-
 def _job(spark: SparkSession, folder: str, strategy: str = "exact", **kw) -> OutlierJob:
     return OutlierJob(read_triples(spark, folder), strategy=strategy, **kw)
 
@@ -204,15 +201,7 @@ def _weighted_pairs(job: OutlierJob) -> DataFrame:
 
 def containment_pairs(spark, folder):
     job = _job(spark, folder, "exact")
-    sets = job.profiles.select("profile", "features")
-    pairs = (job.profile_pairs.select("p1", "p2")
-             .join(sets.select(F.col("profile").alias("p1"), F.col("features").alias("_a")), "p1")
-             .join(sets.select(F.col("profile").alias("p2"), F.col("features").alias("_b")), "p2"))
-    inter = F.size(F.array_intersect("_a", "_b"))
-    la, lb = F.size("_a"), F.size("_b")
-    relation = (F.when((inter == la) & (inter == lb), "equal")
-                .when(inter == la, "left_in_right").when(inter == lb, "right_in_left"))
-    rel = pairs.select("p1", "p2", relation.alias("relation")).where(F.col("relation").isNotNull())
+    rel = S.containment_pairs(job.profile_pairs, job.profiles)
     return S.subject_pairs(rel, job.members, "relation", keep_self=True)
 
 
@@ -353,7 +342,8 @@ def outlier_severity_top(spark, folder, top: int = 10):
 def unscored_facts(spark, folder):
     job = _job(spark, folder, "exact")
     facts = job.facts
-    scored = job.cohort_facts.join(job.large_groups.select("cohort_id", "predicate"), ["cohort_id", "predicate"])
+    scored = (job.cohort_facts.where(F.col("value").isNotNull())
+              .join(job.large_groups.select("cohort_id", "predicate"), ["cohort_id", "predicate"]))
     rest = facts.join(scored.select("subject", "predicate", "lexical"), ["subject", "predicate", "lexical"], "left_anti")
     cohort = job.cohorts.select("subject", "cohort_id")
     reason = (F.when(F.col("value").isNull(), "null_value")
@@ -392,41 +382,11 @@ def predicate_value_profile(spark, folder):
     base = facts.groupBy("predicate").agg(
         F.count("*").alias("facts"), F.count_if(F.col("value").isNull()).alias("null_values"),
         F.countDistinct("subject").alias("subjects"), F.min("value").alias("min"), F.max("value").alias("max"))
-    q = _quantiles(facts, ("predicate",), (0.25, 0.5, 0.75), ("q1", "median", "q3"))
+    q = O.group_quantiles(facts, ("predicate",), (0.25, 0.5, 0.75), ("q1", "median", "q3"))
     return base.join(q, "predicate", "left").select(
         "predicate", "facts", "null_values", "subjects", "min", "max", "q1", "median", "q3")
 
 
-def _quantiles(facts: DataFrame, keys, ps, names) -> DataFrame:
-    """Type-6 quantiles of the valued facts of each group, via the balanced ranking."""
-    from ..operators.ranking import group_slices
-    keys = list(keys)
-    valued = facts.where(F.col("value").isNotNull())
-    rows, slices = group_slices(valued, keys, ["value", "subject", "lexical"], "quantiles")
-    n = F.col("_n")
-    wanted = []
-    for p, name in zip(ps, names):
-        pos = O._position(n, p)
-        wanted.append(F.struct(F.lit(name + "_lo").alias("which"), F.floor(pos).alias("r")))
-        wanted.append(F.struct(F.lit(name + "_hi").alias("which"), F.ceil(pos).alias("r")))
-    t = (slices.select(*keys, "_n", "_first", "_off", "_cnt", F.explode(F.array(*wanted)).alias("t"))
-         .where((F.col("t.r") > F.col("_off")) & (F.col("t.r") <= F.col("_off") + F.col("_cnt")))
-         .select(*keys, "_n", F.col("t.which").alias("which"),
-                 (F.col("_first") + F.col("t.r") - F.col("_off") - 1).alias("_rid")))
-    picked = t.join(rows.select("_rid", "value"), "_rid")
-    aggs = []
-    for name in names:
-        aggs += [F.max(F.when(F.col("which") == name + "_lo", F.col("value"))).alias(name + "_lo"),
-                 F.max(F.when(F.col("which") == name + "_hi", F.col("value"))).alias(name + "_hi")]
-    stats = picked.groupBy(*keys, "_n").agg(*aggs)
-    cols = []
-    for p, name in zip(ps, names):
-        pos = O._position(F.col("_n"), p)
-        frac = pos - F.floor(pos)
-        cols.append((F.col(name + "_lo") + frac * (F.col(name + "_hi") - F.col(name + "_lo"))).alias(name))
-    return stats.select(*keys, *cols)
-
-
 def approx_predicate_cardinality(spark, folder):
     t = read_triples(spark, folder)
     return t.groupBy(local_name("predicate").alias("predicate")).agg(

@@ -194,6 +194,119 @@ OUTLIERS_LOSSLESS_SQL = _outliers(_cohort_facts(COHORTS_LOSSLESS_SQL), "cohort_i
 OUTLIERS_VOCABULARY_SQL = _outliers(_cohort_facts(COHORTS_VOCABULARY_SQL), "cohort_id, predicate", ", v.cohort_id")
 GLOBAL_PREDICATE_OUTLIERS_SQL = _outliers(NUMERIC_FACTS_SQL, "predicate", "")
 
+_GENERIC = ("'Activity', 'Organisation', 'Agent', 'SportsLeague', 'Person', 'Athlete', 'Event', 'Place', "
+            "'PopulatedPlace', 'Region', 'Species', 'Eukaryote', 'Location'")
+STRIP_SUPERTYPES_SQL = f"""
+SELECT subject, list_sort(list_filter(features, lambda t: NOT list_contains([{_GENERIC}], t))) AS features
+FROM ({ELIGIBLE_FEATURES_SQL}) e
+"""
+_STRIPPED_ELIGIBLE = f"SELECT * FROM ({STRIP_SUPERTYPES_SQL}) s WHERE len(features) > 0"
+
+
+def _exact_outliers_over(eligible_sql: str) -> str:
+    pairs = EXACT_SIMILARITY_JOIN_SQL.replace(ELIGIBLE_FEATURES_SQL, eligible_sql)
+    return _outliers(_cohort_facts(_cohorts(pairs, True)), "cohort_id, predicate", ", v.cohort_id")
+
+
+OUTLIERS_EXACT_STRIPPED_SQL = _exact_outliers_over(_STRIPPED_ELIGIBLE)
+
+PREDICATE_VALUE_PROFILE_SQL = f"""
+WITH f AS ({NUMERIC_FACTS_SQL}),
+r AS (SELECT predicate, value, row_number() OVER (PARTITION BY predicate ORDER BY value) AS r,
+             count(*) OVER (PARTITION BY predicate) AS n FROM f WHERE value IS NOT NULL),
+pos AS (SELECT DISTINCT predicate, n, least(greatest(0.25 * (n + 1), 1), n)::DOUBLE AS p1,
+               least(greatest(0.5 * (n + 1), 1), n)::DOUBLE AS p2, least(greatest(0.75 * (n + 1), 1), n)::DOUBLE AS p3
+        FROM r),
+q AS (SELECT predicate,
+        max(CASE WHEN r = floor(p1) THEN value END) + (p1 - floor(p1)) * (max(CASE WHEN r = ceil(p1) THEN value END)
+          - max(CASE WHEN r = floor(p1) THEN value END)) AS q1,
+        max(CASE WHEN r = floor(p2) THEN value END) + (p2 - floor(p2)) * (max(CASE WHEN r = ceil(p2) THEN value END)
+          - max(CASE WHEN r = floor(p2) THEN value END)) AS median,
+        max(CASE WHEN r = floor(p3) THEN value END) + (p3 - floor(p3)) * (max(CASE WHEN r = ceil(p3) THEN value END)
+          - max(CASE WHEN r = floor(p3) THEN value END)) AS q3
+      FROM pos JOIN r USING (predicate, n) GROUP BY predicate, p1, p2, p3)
+SELECT predicate, count(*) AS facts, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(DISTINCT subject) AS subjects, min(value) AS min, max(value) AS max, any_value(q.q1) AS q1,
+       any_value(q.median) AS median, any_value(q.q3) AS q3
+FROM f LEFT JOIN q USING (predicate) GROUP BY predicate
+"""
+
+MALFORMED_NUMERIC_LITERALS_SQL = f"""
+SELECT * FROM (
+  SELECT subject, predicate, lexical, datatype,
+         CASE WHEN contains(lexical, '^') THEN 'caret'
+              WHEN NOT regexp_matches(lexical, '[\\p{{Nd}}.][^\\p{{L}}]*$') THEN 'not_numeric'
+              WHEN NOT regexp_matches(lexical, {_DECIMAL}) OR TRY_CAST(trim(lexical) AS DOUBLE) IS NULL THEN 'unparsable'
+              WHEN NOT isfinite(TRY_CAST(trim(lexical) AS DOUBLE)) THEN 'not_finite' END AS reason
+  FROM (SELECT DISTINCT {_LOCAL.format('subject')} AS subject, {_LOCAL.format('predicate')} AS predicate,
+               object AS lexical, datatype FROM triples
+        WHERE object_kind = 'literal' AND datatype IN ({_NUMERIC_TYPES})
+          AND NOT contains(predicate, 'wikiPageID') AND NOT contains(predicate, 'wikiPageRevisionID')) d) r
+WHERE reason IS NOT NULL
+"""
+
+LOCAL_NAME_COLLISIONS_SQL = f"""
+SELECT {_LOCAL.format('subject')} AS local_name, count(*) AS iris, list_sort(list(subject)) AS subject_iris
+FROM (SELECT DISTINCT subject FROM triples) s GROUP BY 1 HAVING count(*) >= 2
+"""
+
+COHORT_SUMMARY_SQL = f"""
+WITH c AS ({COHORTS_SQL}), cf AS ({COHORT_FACTS_SQL}), lg AS ({LARGE_GROUPS_SQL}), o AS ({OUTLIERS_EXACT_SQL})
+SELECT c.cohort_id, count(*) AS subjects,
+       coalesce(any_value(f.facts), 0) AS facts, coalesce(any_value(f.predicates), 0) AS predicates,
+       coalesce(any_value(g.scored), 0) AS scored_groups, coalesce(any_value(x.outliers), 0) AS outliers
+FROM c
+LEFT JOIN (SELECT cohort_id, count(*) AS facts, count(DISTINCT predicate) AS predicates FROM cf
+           WHERE value IS NOT NULL GROUP BY cohort_id) f USING (cohort_id)
+LEFT JOIN (SELECT cohort_id, count(*) AS scored FROM lg GROUP BY cohort_id) g USING (cohort_id)
+LEFT JOIN (SELECT cohort_id, count(*) AS outliers FROM o GROUP BY cohort_id) x USING (cohort_id)
+GROUP BY c.cohort_id
+"""
+
+OUTLIER_SUMMARY_BY_PREDICATE_SQL = f"""
+WITH lg AS ({LARGE_GROUPS_SQL}), o AS ({OUTLIERS_EXACT_SQL})
+SELECT g.predicate, g.scored_groups, g.scored_facts, coalesce(x.outliers, 0) AS outliers,
+       coalesce(x.outliers, 0)::DOUBLE / g.scored_facts AS outlier_share
+FROM (SELECT predicate, count(*) AS scored_groups, sum(n)::BIGINT AS scored_facts FROM lg GROUP BY predicate) g
+LEFT JOIN (SELECT predicate, count(*) AS outliers FROM o GROUP BY predicate) x USING (predicate)
+"""
+
+TOP_OUTLIER_SUBJECTS_SQL = f"""
+SELECT subject, outliers, rank FROM (
+  SELECT subject, count(*) AS outliers, row_number() OVER (ORDER BY count(*) DESC, subject)::INTEGER AS rank
+  FROM ({OUTLIERS_EXACT_SQL}) o GROUP BY subject) r WHERE rank <= 100
+"""
+
+OUTLIER_SEVERITY_TOP_SQL = f"""
+SELECT predicate, rank, subject, lexical, value, severity FROM (
+  SELECT *, row_number() OVER (PARTITION BY predicate ORDER BY severity DESC NULLS LAST, subject, lexical)::INTEGER AS rank
+  FROM (SELECT *, CASE WHEN q3 = q1 THEN NULL WHEN value < lower THEN (lower - value) / (q3 - q1)
+                       ELSE (value - upper) / (q3 - q1) END AS severity FROM ({OUTLIERS_EXACT_SQL}) o) s) r
+WHERE rank <= 10
+"""
+
+UNSCORED_FACTS_SQL = f"""
+WITH f AS ({NUMERIC_FACTS_SQL}), c AS ({COHORTS_SQL}), lg AS ({LARGE_GROUPS_SQL})
+SELECT f.subject, f.predicate, f.lexical,
+       CASE WHEN f.value IS NULL THEN 'null_value' WHEN c.cohort_id IS NULL THEN 'not_eligible'
+            ELSE 'small_group' END AS reason
+FROM f LEFT JOIN c USING (subject)
+WHERE f.value IS NULL OR c.cohort_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM lg WHERE lg.cohort_id = c.cohort_id AND lg.predicate = f.predicate)
+"""
+
+CONTAINMENT_PAIRS_SQL = f"""
+SELECT id1, id2, relation FROM (
+  SELECT p.id1, p.id2,
+         CASE WHEN len(list_intersect(a.features, b.features)) = len(a.features)
+                   AND len(a.features) = len(b.features) THEN 'equal'
+              WHEN len(list_intersect(a.features, b.features)) = len(a.features) THEN 'left_in_right'
+              WHEN len(list_intersect(a.features, b.features)) = len(b.features) THEN 'right_in_left' END AS relation
+  FROM ({EXACT_SIMILARITY_JOIN_SQL}) p JOIN ({ELIGIBLE_FEATURES_SQL}) a ON a.subject = p.id1
+  JOIN ({ELIGIBLE_FEATURES_SQL}) b ON b.subject = p.id2) r
+WHERE relation IS NOT NULL
+"""
+
 _TRIPLE_FILTERS = {
     "literal_triples": "object_kind = 'literal'",
     "numeric_datatype_triples": f"object_kind = 'literal' AND datatype IN ({_NUMERIC_TYPES})",
@@ -245,6 +358,17 @@ SELECT class_iri, ancestor_iri, min(distance)::INTEGER AS distance FROM r GROUP
 """
 
 STATEMENTS = {
+    "strip_supertypes": STRIP_SUPERTYPES_SQL,
+    "outliers_exact_stripped": OUTLIERS_EXACT_STRIPPED_SQL,
+    "predicate_value_profile": PREDICATE_VALUE_PROFILE_SQL,
+    "malformed_numeric_literals": MALFORMED_NUMERIC_LITERALS_SQL,
+    "local_name_collisions": LOCAL_NAME_COLLISIONS_SQL,
+    "cohort_summary": COHORT_SUMMARY_SQL,
+    "outlier_summary_by_predicate": OUTLIER_SUMMARY_BY_PREDICATE_SQL,
+    "top_outlier_subjects": TOP_OUTLIER_SUBJECTS_SQL,
+    "outlier_severity_top": OUTLIER_SEVERITY_TOP_SQL,
+    "unscored_facts": UNSCORED_FACTS_SQL,
+    "containment_pairs": CONTAINMENT_PAIRS_SQL,
     "apply_triple_changes": APPLY_TRIPLE_CHANGES_SQL,
     "stream_graph_state": APPLY_TRIPLE_CHANGES_SQL,
     "stream_dedupe_changes": _VALID_CHANGES,
