@@ -357,7 +357,45 @@ WITH RECURSIVE r(class_iri, ancestor_iri, distance) AS (
 SELECT class_iri, ancestor_iri, min(distance)::INTEGER AS distance FROM r GROUP BY class_iri, ancestor_iri
 """
 
+def _iri_identity(sql: str) -> str:
+    """The same statement with subjects and predicates kept as full IRIs (feature tokens stay local)."""
+    return (sql.replace(f"{_LOCAL.format('subject')} AS subject", "subject AS subject")
+               .replace(f"{_LOCAL.format('predicate')} AS predicate", "predicate AS predicate")
+               .replace(f"SELECT {_LOCAL.format('subject')}, {_LOCAL.format('object')} || 'hypernym'",
+                        f"SELECT subject, {_LOCAL.format('object')} || 'hypernym'"))
+
+
+OUTLIERS_EXACT_IRI_IDENTITY_SQL = _iri_identity(OUTLIERS_EXACT_SQL)
+
+STREAM_EDIT_COUNTS_HOURLY_SQL = f"""
+SELECT date_trunc('hour', event_time) AS window_start, {_LOCAL.format('predicate')} AS predicate,
+       count(*) FILTER (WHERE op = 'add') AS adds, count(*) FILTER (WHERE op = 'delete') AS deletes
+FROM ({_VALID_CHANGES}) v
+WHERE epoch_us(ingest_time) - epoch_us(event_time) <= 7200000000::BIGINT
+GROUP BY ALL
+"""
+
+
+def _line_class_sql() -> str:
+    from ..functions import ntriples as N
+    line = N.LINE.replace("*+", "*").replace("'", "''")
+    return (f"CASE WHEN regexp_matches(line, '^\\s*$') THEN 'blank' WHEN regexp_matches(line, '^\\s*#') "
+            f"THEN 'comment' WHEN regexp_matches(line, '{line}') THEN 'triple' ELSE 'malformed' END")
+
+
+NTRIPLES_REJECTS_SQL = f"SELECT dump, line_no, line FROM nt_lines WHERE {_line_class_sql()} = 'malformed'"
+DUMP_INGEST_REPORT_SQL = f"""
+SELECT dump, count(*) AS lines, count(*) FILTER (WHERE c = 'blank') AS blank,
+       count(*) FILTER (WHERE c = 'comment') AS comments, count(*) FILTER (WHERE c = 'triple') AS triples,
+       count(*) FILTER (WHERE c = 'malformed') AS malformed
+FROM (SELECT dump, {_line_class_sql()} AS c FROM nt_lines) l GROUP BY dump
+"""
+
 STATEMENTS = {
+    "outliers_exact_iri_identity": OUTLIERS_EXACT_IRI_IDENTITY_SQL,
+    "stream_edit_counts_hourly": STREAM_EDIT_COUNTS_HOURLY_SQL,
+    "ntriples_rejects": NTRIPLES_REJECTS_SQL,
+    "dump_ingest_report": DUMP_INGEST_REPORT_SQL,
     "strip_supertypes": STRIP_SUPERTYPES_SQL,
     "outliers_exact_stripped": OUTLIERS_EXACT_STRIPPED_SQL,
     "predicate_value_profile": PREDICATE_VALUE_PROFILE_SQL,
