@@ -327,16 +327,26 @@ def top_outlier_subjects(spark, folder, top: int = 100):
     return best.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def outlier_severity_top(spark, folder, top: int = 10):
+def outlier_severity_top(spark, folder, top: int = 10, salts: int = 64):
+    """Per property, the ``top`` flagged facts furthest beyond their fence in IQR units.
+
+    Two-phase top-k: rows are first ranked within (property, salt) sub-groups and only
+    each sub-group's best ``top`` survive, then those at most ``top * salts`` rows per
+    property are ranked.  A property with very many flagged facts is never sorted in
+    one task.
+    """
     out = _job(spark, folder, "exact").outliers
     iqr = F.col("q3") - F.col("q1")
     sev = F.when(iqr == 0, F.lit(None).cast("double")).when(
         F.col("value") < F.col("lower"), (F.col("lower") - F.col("value")) / iqr).otherwise(
         (F.col("value") - F.col("upper")) / iqr)
-    w = Window.partitionBy("predicate").orderBy(F.col("severity").desc_nulls_last(), "subject", "lexical")
-    # Flagged facts per predicate are few next to the facts; the window ranks only them.
-    return (out.withColumn("severity", sev).withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= top).select("predicate", "rank", "subject", "lexical", "value", "severity"))
+    order = [F.col("severity").desc_nulls_last(), F.col("subject"), F.col("lexical")]
+    scored = out.withColumn("severity", sev).withColumn(
+        "_salt", F.pmod(F.xxhash64("subject", "lexical"), F.lit(salts)))
+    first = (scored.withColumn("_r", F.row_number().over(Window.partitionBy("predicate", "_salt").orderBy(*order)))
+             .where(F.col("_r") <= top))
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("predicate").orderBy(*order)).cast("int"))
+    return ranked.where(F.col("rank") <= top).select("predicate", "rank", "subject", "lexical", "value", "severity")
 
 
 def unscored_facts(spark, folder):
