@@ -10,6 +10,10 @@ each set when tokens are ordered rarest first (prefix filtering, Bayardo et al.
 2007), and its sizes satisfy ``t |x| <= |y| <= |x| / t``.  Pairs whose hypernym sets
 are equal score 1.0 whatever their Jaccard value, so they come from a second
 equi-join on the sorted hypernym array.  Candidates are then scored exactly.
+
+That second join lists every pair inside a hypernym group, so it is used only for
+the pair reports, which are as large as their answer.  Cohorts use
+:func:`exact_neighbourhood_keys`, which names a whole group by one token instead.
 """
 
 from __future__ import annotations
@@ -89,6 +93,44 @@ def exact_profile_pairs(profiles: DataFrame, min_similarity: float = config.MIN_
     return scored.where(F.col("similarity") > F.lit(float(min_similarity)))
 
 
+def exact_neighbourhood_keys(profiles: DataFrame, min_similarity: float = config.MIN_SIMILARITY) -> DataFrame:
+    """(profile, neighbours): a canonical key of PN(P) under the exact rule, built without hypernym pairs.
+
+    Profiles with the same non-empty hypernym set are all similar to each other, so
+    listing PN(P) pair by pair is quadratic in the size of such a group.  Instead the
+    profiles are split into units: one unit per hypernym set, and one unit per profile
+    without hypernyms.  PN(P) is P's own unit plus the profiles whose Jaccard similarity
+    to P exceeds the cut-off.  The key lists ``g:<unit>`` for every unit that PN(P)
+    covers whole and ``p:<profile>`` for the members of units it covers in part.  That
+    split of a set is unique, so two profiles have equal keys exactly when they have
+    equal neighbourhoods, and each key is no longer than P's Jaccard partner list.
+    """
+    sets = profiles.select("profile", "features", hypernym_part("features").alias("_h"))
+    groups = (sets.where(F.size("_h") > 0).groupBy("_h")
+              .agg(F.min("profile").alias("_g"), F.count("*").alias("_gsize")))
+    units = sets.join(groups, "_h", "left").select(
+        "profile", "features", "_h",
+        F.when(F.col("_g").isNotNull(), F.concat(F.lit("g:"), F.col("_g")))
+        .otherwise(F.concat(F.lit("p:"), F.col("profile"))).alias("_unit"),
+        F.coalesce(F.col("_gsize"), F.lit(1)).alias("_usize"))
+    cands = _prefix_candidates(sets.select("profile", "features"), "features", min_similarity)
+    s1 = units.select(F.col("profile").alias("p1"), F.col("features").alias("_f1"), F.col("_h").alias("_h1"))
+    s2 = units.select(F.col("profile").alias("p2"), F.col("features").alias("_f2"), F.col("_h").alias("_h2"),
+                      F.col("_unit").alias("_u2"), F.col("_usize").alias("_n2"))
+    same_h = (F.size("_h1") > 0) & (F.col("_h1") == F.col("_h2"))
+    partners = (cands.join(s1, "p1").join(s2, "p2")
+                .where(~same_h & (jaccard(F.col("_f1"), F.col("_f2")) > F.lit(float(min_similarity))))
+                .select("p1", "p2", "_u2", "_n2"))
+    covered = partners.groupBy("p1", "_u2", "_n2").agg(F.count("*").alias("_c"), F.collect_list("p2").alias("_ps"))
+    tokens = covered.select(
+        F.col("p1").alias("profile"),
+        F.explode(F.when(F.col("_c") == F.col("_n2"), F.array(F.col("_u2")))
+                  .otherwise(F.transform("_ps", lambda p: F.concat(F.lit("p:"), p)))).alias("_t"))
+    own = units.select("profile", F.col("_unit").alias("_t"))
+    return (tokens.unionByName(own).groupBy("profile")
+            .agg(F.array_sort(F.collect_set("_t")).alias("neighbours")))
+
+
 def _distance_pairs(cands: DataFrame, sets: DataFrame, set_col: str, max_distance: float) -> DataFrame:
     s1 = sets.select(F.col("profile").alias("p1"), F.col(set_col).alias("_s1"))
     s2 = sets.select(F.col("profile").alias("p2"), F.col(set_col).alias("_s2"))

@@ -127,9 +127,20 @@ class OutlierJob:
     def profile_neighbourhoods(self) -> DataFrame:
         return C.profile_neighbourhoods(self.profile_pairs, self.profiles, self.with_self_pairs)
 
+    @cached_property
+    def cohort_keys(self) -> DataFrame:
+        """(profile, neighbours): keys that are equal exactly when neighbourhoods are.
+
+        For the exact strategy these are built per hypernym group, without the
+        pairs inside a group; the other strategies use the neighbourhoods as keys.
+        """
+        if self.strategy == "exact":
+            return S.exact_neighbourhood_keys(self.profiles, self.min_similarity)
+        return self.profile_neighbourhoods
+
     @cached_property
     def profile_cohorts(self) -> DataFrame:
-        return self._keep(C.profile_cohorts(self.profile_neighbourhoods, self.profiles), "profile_cohorts")
+        return self._keep(C.profile_cohorts(self.cohort_keys, self.profiles), "profile_cohorts")
 
     @cached_property
     def cohorts(self) -> DataFrame:

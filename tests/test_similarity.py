@@ -6,7 +6,7 @@ from fractions import Fraction
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kgfence.operators.similarity import distance_profile_pairs, exact_profile_pairs
+from kgfence.operators.similarity import distance_profile_pairs, exact_neighbourhood_keys, exact_profile_pairs
 
 
 def _sets(spark, sets):
@@ -63,3 +63,31 @@ def test_rational_cut_offs_are_safe(spark):
     exact = {(r.p1, r.p2) for r in exact_profile_pairs(_sets(spark, sets)).collect()}
     want = _brute(sets, lambda a, b: Fraction(len(a & b), len(a | b)) > Fraction(3, 5))
     assert exact == want
+
+
+def _cohort_partition(key_rows):
+    by_key = {}
+    for profile, key in key_rows:
+        by_key.setdefault(tuple(key), set()).add(profile)
+    return {frozenset(v) for v in by_key.values()}
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.sets(token, min_size=1, max_size=5), min_size=2, max_size=25, unique_by=frozenset))
+def test_neighbourhood_keys_group_like_neighbourhoods(spark, sets):
+    df = _sets(spark, sets)
+    named = {f"p{i:03d}": set(s) for i, s in enumerate(sets)}
+    brute = {x: frozenset(y for y, b in named.items() if _score(a, b) > 0.6) for x, a in named.items()}
+    keys = [(r.profile, r.neighbours) for r in exact_neighbourhood_keys(df).collect()]
+    assert {p for p, _ in keys} == set(named)
+    assert _cohort_partition(keys) == _cohort_partition(brute.items())
+
+
+def test_neighbourhood_keys_name_whole_hypernym_groups(spark):
+    # Three profiles share a hypernym set; the fourth is a Jaccard partner of one of them only.
+    sets = [{"a", "Xhypernym"}, {"b", "Xhypernym"}, {"c", "Xhypernym"},
+            {"a", "d", "e", "f"}, {"a", "d", "e", "f", "Xhypernym"}]
+    keys = {r.profile: r.neighbours for r in exact_neighbourhood_keys(_sets(spark, sets)).collect()}
+    assert keys["p000"] == keys["p001"] == keys["p002"] == ["g:p000"]
+    assert keys["p003"] == ["p:p003", "p:p004"]
+    assert keys["p004"] == ["g:p000", "p:p003"]
