@@ -151,17 +151,25 @@ def lsh_profile_pairs(sets: DataFrame, signatures: DataFrame, set_col: str = "in
     """Profile pairs that agree on some MinHash value and lie within ``max_distance``.
 
     ``signatures`` has (profile, h0, h1, ...).  Equal sets always agree, so
-    self-pairs are among the results.
+    self-pairs are among the results.  Each signature row carries its set, so a
+    candidate is scored as soon as it is found; a pair whose sizes already rule out
+    the cut-off (Jaccard similarity is at most the ratio of the smaller size to the
+    larger) is dropped in the join, before any score is computed.
     """
     hcols = [c for c in signatures.columns if c.startswith("h") and c[1:].isdigit()]
-    stacked = signatures.select(
-        "profile", F.explode(F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).alias("h"))
-                                       for i, c in enumerate(hcols)])).alias("_kh"))
-    stacked = stacked.select("profile", F.col("_kh.k").alias("k"), F.col("_kh.h").alias("h"))
-    cands = (stacked.select(F.col("profile").alias("p1"), "k", "h")
-             .join(stacked.select(F.col("profile").alias("p2"), "k", "h"), ["k", "h"])
-             .select("p1", "p2").distinct())
-    return _distance_pairs(cands, sets, set_col, max_distance)
+    keyed = signatures.join(sets.select("profile", F.col(set_col).alias("_s")), "profile")
+    stacked = keyed.select(
+        "profile", "_s", F.explode(F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).alias("h"))
+                                             for i, c in enumerate(hcols)])).alias("_kh"))
+    stacked = stacked.select("profile", "_s", F.size("_s").alias("_len"),
+                             F.col("_kh.k").alias("k"), F.col("_kh.h").alias("h"))
+    a = stacked.select(F.col("profile").alias("p1"), F.col("_s").alias("_s1"), F.col("_len").alias("l1"), "k", "h")
+    b = stacked.select(F.col("profile").alias("p2"), F.col("_s").alias("_s2"), F.col("_len").alias("l2"), "k", "h")
+    least = F.lit(1.0 - float(max_distance))
+    size_ok = ((F.col("l2") >= F.col("l1") * least - F.lit(_EPS)) & (F.col("l2") * least <= F.col("l1") + F.lit(_EPS)))
+    scored = a.join(b, ["k", "h"]).where(size_ok).select(
+        "p1", "p2", (F.lit(1.0) - jaccard(F.col("_s1"), F.col("_s2"))).alias("distance"))
+    return scored.where(F.col("distance") < F.lit(float(max_distance))).distinct()
 
 
 def lsh_similarity_join(sets: DataFrame, signatures: DataFrame, set_col: str = "indices",
