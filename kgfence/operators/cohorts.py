@@ -105,3 +105,35 @@ def connected_components(edges: DataFrame, nodes: DataFrame, materialize_fn, max
             return labels
     raise RuntimeError(f"components did not converge in {max_iterations} rounds")
 
+
+
+def cohort_stability(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How many subjects and cohorts keep their membership between two cohort tables.
+
+    ``before`` and ``after`` hold (subject, cohort_id) for two versions of a graph.
+    A subject keeps its cohort when its cohort has the same members in both.  That
+    holds exactly when |B ∩ A| = |B| = |A| for its cohorts B and A, and |B ∩ A| is
+    the number of subjects in both versions with the same (B, A) pair, so no member
+    list is built.  Cohort names may differ between the versions.
+
+    Returns one row: subjects_before, subjects_after, kept_subjects, cohorts_before,
+    cohorts_after, kept_cohorts.
+    """
+    b = before.select("subject", F.col("cohort_id").alias("_cb"))
+    a = after.select("subject", F.col("cohort_id").alias("_ca"))
+    nb = b.groupBy("_cb").agg(F.count("*").alias("_nb"))
+    na = a.groupBy("_ca").agg(F.count("*").alias("_na"))
+    kept = (b.join(a, "subject").groupBy("_cb", "_ca").agg(F.count("*").alias("_n"))
+            .join(nb, "_cb").join(na, "_ca")
+            .where((F.col("_n") == F.col("_nb")) & (F.col("_n") == F.col("_na"))))
+    tagged = (nb.select(F.lit("before").alias("_k"), F.col("_nb").alias("_n"))
+              .unionByName(na.select(F.lit("after").alias("_k"), F.col("_na").alias("_n")))
+              .unionByName(kept.select(F.lit("kept").alias("_k"), "_n")))
+    out = []
+    for kind in ("before", "after", "kept"):
+        out.append(F.coalesce(F.sum(F.when(F.col("_k") == kind, F.col("_n"))), F.lit(0)).cast("bigint")
+                   .alias("subjects_" + kind if kind != "kept" else "kept_subjects"))
+    for kind in ("before", "after", "kept"):
+        out.append(F.count(F.when(F.col("_k") == kind, 1)).cast("bigint")
+                   .alias("cohorts_" + kind if kind != "kept" else "kept_cohorts"))
+    return tagged.agg(*out)

@@ -18,6 +18,7 @@ from ..operators import outliers as O
 from ..operators import similarity as S
 from ..operators import triples as T
 from ..operators.cohorts import cohort_predicates as _cohort_predicates
+from ..operators.cohorts import cohort_stability as _cohort_stability
 from ..operators.cohorts import connected_components
 from ..operators.ranking import materialize
 from ..operators.ranking import scratch_path
@@ -468,6 +469,15 @@ def outlier_history_merge(spark, folder):
     return H.merge_run(h, run2, 2)
 
 
+def cohort_stability(spark, folder):
+    """Subjects and cohorts (exact strategy) whose members stay the same once the edit feed is applied."""
+    triples = read_triples(spark, folder)
+    before = OutlierJob(triples, "exact").cohorts
+    graph = materialize(CH.apply_triple_changes(triples, _changes(spark, folder)), "graph_after_changes")
+    after = OutlierJob(graph, "exact").cohorts
+    return _cohort_stability(before, after)
+
+
 def lsh_model_apply_new_subjects(spark, folder, max_distance: float = 0.45):
     """Match subjects first seen in the feed against the graph with the fitted vocabulary and MinHash."""
     triples = read_triples(spark, folder)
