@@ -39,8 +39,12 @@ def profile_neighbourhoods(profile_pairs: DataFrame, profiles: DataFrame, with_s
 def profile_cohorts(neighbourhoods: DataFrame, profiles: DataFrame) -> DataFrame:
     """(profile, cohort_id, cohort_size): profiles with equal neighbourhoods form one cohort.
 
-    Grouping on the sorted neighbour array is exact (no hash of the set stands in
-    for it), and the array lists profiles, whose number does not grow with subjects.
+    ``neighbourhoods`` holds (profile, neighbours), where ``neighbours`` is any sorted
+    array that is equal for two profiles exactly when their neighbourhoods are: the
+    neighbour profiles themselves, or the keys of
+    :func:`~kgfence.operators.similarity.exact_neighbourhood_keys`.  Grouping on the
+    array is exact (no hash of the set stands in for it), and its entries are
+    profiles or groups of them, whose number does not grow with subjects.
     """
     sized = neighbourhoods.join(profiles.select("profile", "subjects"), "profile")
     groups = sized.groupBy("neighbours").agg(
