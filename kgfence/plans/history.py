@@ -2,8 +2,8 @@
 
 The history table is keyed by fact (subject, predicate, lexical).  Merging run r
 updates the facts flagged in r and marks the others as no longer current.  A run
-that was already merged (r not newer than a fact's last run) leaves the fact as
-it is, so merging a run twice changes nothing.  It is one full outer join on the
+that is not newer than a fact's last run leaves the fact as it is, so merging any
+run that was already merged, the latest or an earlier one, changes nothing.  It is one full outer join on the
 fact key; both sides are as large as the flagged facts, not the graph.
 """
 
@@ -35,8 +35,7 @@ def merge_run(history: DataFrame, outliers: DataFrame, run: int) -> DataFrame:
         F.coalesce(F.col("first_run"), run_c).cast("int").alias("first_run"),
         F.when(take, run_c).otherwise(F.col("last_run")).cast("int").alias("last_run"),
         (F.coalesce(F.col("runs_flagged"), F.lit(0)) + F.when(take, 1).otherwise(0)).cast("int").alias("runs_flagged"),
-        F.when(newer, hit).when(F.col("last_run") == run_c, F.lit(True))
-        .otherwise(F.col("current")).alias("current"),
+        F.when(newer, hit).otherwise(F.col("current")).alias("current"),
         F.when(take, F.col("r_value")).otherwise(F.col("value")).alias("value"),
         F.when(take, F.col("r_lower")).otherwise(F.col("lower")).alias("lower"),
         F.when(take, F.col("r_upper")).otherwise(F.col("upper")).alias("upper"),
