@@ -13,7 +13,8 @@ equi-join on the sorted hypernym array.  Candidates are then scored exactly.
 
 That second join lists every pair inside a hypernym group, so it is used only for
 the pair reports, which are as large as their answer.  Cohorts use
-:func:`exact_neighbourhood_keys`, which names a whole group by one token instead.
+:func:`exact_neighbourhood_keys`, which names a whole group by one token instead,
+and connected components use :func:`exact_component_edges`, a star per group.
 """
 
 from __future__ import annotations
@@ -93,23 +94,20 @@ def exact_profile_pairs(profiles: DataFrame, min_similarity: float = config.MIN_
     return scored.where(F.col("similarity") > F.lit(float(min_similarity)))
 
 
-def exact_neighbourhood_keys(profiles: DataFrame, min_similarity: float = config.MIN_SIMILARITY) -> DataFrame:
-    """(profile, neighbours): a canonical key of PN(P) under the exact rule, built without hypernym pairs.
+def _exact_units_and_partners(profiles: DataFrame, min_similarity: float):
+    """Hypernym units of the profiles and their Jaccard partners outside their own unit.
 
-    Profiles with the same non-empty hypernym set are all similar to each other, so
-    listing PN(P) pair by pair is quadratic in the size of such a group.  Instead the
-    profiles are split into units: one unit per hypernym set, and one unit per profile
-    without hypernyms.  PN(P) is P's own unit plus the profiles whose Jaccard similarity
-    to P exceeds the cut-off.  The key lists ``g:<unit>`` for every unit that PN(P)
-    covers whole and ``p:<profile>`` for the members of units it covers in part.  That
-    split of a set is unique, so two profiles have equal keys exactly when they have
-    equal neighbourhoods, and each key is no longer than P's Jaccard partner list.
+    ``units`` has (profile, _g, _unit, _usize): ``_g`` names the hypernym group (its
+    smallest profile) or is null for a profile without hypernyms, ``_unit`` is
+    ``g:<group>`` or ``p:<profile>``, ``_usize`` the unit's profile count.
+    ``partners`` has (p1, p2, _u2, _n2) for every ordered pair with Jaccard similarity
+    above the cut-off whose hypernym sets are not equal and non-empty.
     """
     sets = profiles.select("profile", "features", hypernym_part("features").alias("_h"))
     groups = (sets.where(F.size("_h") > 0).groupBy("_h")
               .agg(F.min("profile").alias("_g"), F.count("*").alias("_gsize")))
     units = sets.join(groups, "_h", "left").select(
-        "profile", "features", "_h",
+        "profile", "features", "_h", "_g",
         F.when(F.col("_g").isNotNull(), F.concat(F.lit("g:"), F.col("_g")))
         .otherwise(F.concat(F.lit("p:"), F.col("profile"))).alias("_unit"),
         F.coalesce(F.col("_gsize"), F.lit(1)).alias("_usize"))
@@ -121,6 +119,22 @@ def exact_neighbourhood_keys(profiles: DataFrame, min_similarity: float = config
     partners = (cands.join(s1, "p1").join(s2, "p2")
                 .where(~same_h & (jaccard(F.col("_f1"), F.col("_f2")) > F.lit(float(min_similarity))))
                 .select("p1", "p2", "_u2", "_n2"))
+    return units.select("profile", "_g", "_unit", "_usize"), partners
+
+
+def exact_neighbourhood_keys(profiles: DataFrame, min_similarity: float = config.MIN_SIMILARITY) -> DataFrame:
+    """(profile, neighbours): a canonical key of PN(P) under the exact rule, built without hypernym pairs.
+
+    Profiles with the same non-empty hypernym set are all similar to each other, so
+    listing PN(P) pair by pair is quadratic in the size of such a group.  Instead the
+    profiles are split into units: one unit per hypernym set, and one unit per profile
+    without hypernyms.  PN(P) is P's own unit plus the profiles whose Jaccard similarity
+    to P exceeds the cut-off.  The key lists ``g:<unit>`` for every unit that PN(P)
+    covers whole and ``p:<profile>`` for the members of units it covers in part.  That
+    split of a set is unique, so two profiles have equal keys exactly when they have
+    equal neighbourhoods, and each key is no longer than P's Jaccard partner list.
+    """
+    units, partners = _exact_units_and_partners(profiles, min_similarity)
     covered = partners.groupBy("p1", "_u2", "_n2").agg(F.count("*").alias("_c"), F.collect_list("p2").alias("_ps"))
     tokens = covered.select(
         F.col("p1").alias("profile"),
@@ -131,6 +145,17 @@ def exact_neighbourhood_keys(profiles: DataFrame, min_similarity: float = config
             .agg(F.array_sort(F.collect_set("_t")).alias("neighbours")))
 
 
+def exact_component_edges(profiles: DataFrame, min_similarity: float = config.MIN_SIMILARITY) -> DataFrame:
+    """(p1, p2) edges with the same connected components as the exact similarity graph.
+
+    A hypernym group is joined by a star from each member to the group's smallest
+    profile instead of all pairs inside it; the Jaccard partners are kept as they are.
+    """
+    units, partners = _exact_units_and_partners(profiles, min_similarity)
+    star = units.where(F.col("_g").isNotNull()).select(F.col("profile").alias("p1"), F.col("_g").alias("p2"))
+    return partners.select("p1", "p2").unionByName(star)
+
+
 def _distance_pairs(cands: DataFrame, sets: DataFrame, set_col: str, max_distance: float) -> DataFrame:
     s1 = sets.select(F.col("profile").alias("p1"), F.col(set_col).alias("_s1"))
     s2 = sets.select(F.col("profile").alias("p2"), F.col(set_col).alias("_s2"))

@@ -208,7 +208,8 @@ def containment_pairs(spark, folder):
 
 def similarity_components(spark, folder):
     job = _job(spark, folder, "exact")
-    comp = connected_components(job.profile_pairs, job.profiles.select("profile"), materialize)
+    edges = S.exact_component_edges(job.profiles, job.min_similarity)
+    comp = connected_components(edges, job.profiles.select("profile"), materialize)
     sizes = (comp.join(job.profiles.select("profile", "subjects"), "profile")
              .groupBy("component").agg(F.sum("subjects").cast("bigint").alias("size")))
     return (job.members.join(comp, "profile").join(sizes, "component")

@@ -6,7 +6,10 @@ from fractions import Fraction
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kgfence.operators.similarity import distance_profile_pairs, exact_neighbourhood_keys, exact_profile_pairs
+from kgfence.operators.cohorts import connected_components
+from kgfence.operators.ranking import materialize
+from kgfence.operators.similarity import (distance_profile_pairs, exact_component_edges, exact_neighbourhood_keys,
+                                         exact_profile_pairs)
 
 
 def _sets(spark, sets):
@@ -91,3 +94,35 @@ def test_neighbourhood_keys_name_whole_hypernym_groups(spark):
     assert keys["p000"] == keys["p001"] == keys["p002"] == ["g:p000"]
     assert keys["p003"] == ["p:p003", "p:p004"]
     assert keys["p004"] == ["g:p000", "p:p003"]
+
+
+def _union_find(nodes, edges):
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for n in nodes:
+        groups.setdefault(find(n), set()).add(n)
+    return {frozenset(g) for g in groups.values()}
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.sets(token, min_size=1, max_size=5), min_size=2, max_size=20, unique_by=frozenset))
+def test_component_edges_connect_like_all_similar_pairs(spark, sets):
+    df = _sets(spark, sets)
+    named = {f"p{i:03d}": set(s) for i, s in enumerate(sets)}
+    want = _union_find(named, _brute(sets, lambda a, b: _score(a, b) > 0.6))
+    comp = connected_components(exact_component_edges(df), df.select("profile"), materialize)
+    got = {}
+    for r in comp.collect():
+        got.setdefault(r.component, set()).add(r.profile)
+    assert {frozenset(v) for v in got.values()} == want
+    assert all(c == min(v) for c, v in got.items())  # named by the smallest member
