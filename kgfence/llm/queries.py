@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, simhash
+from . import bpe, mixing, sharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,15 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix takes of every document, with source weights 1, 2, 3 in turn."""
+    mixed = mixing.mix(_table(spark, folder, "documents"), weights=[1, 2, 3], max_copies=3)
+    return mixed.withColumn("taken", F.col("copies") * F.col("size"))
+
+
+def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of eight shards of near-equal bytes."""
+    placed = sharding.assign(_table(spark, folder, "documents"), shards=8)
+    return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
