@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, mixing, sharding, simhash
+from . import bpe, mixing, quality, secrets, sharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,28 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in one of eight shards of near-equal bytes."""
     placed = sharding.assign(_table(spark, folder, "documents"), shards=8)
     return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of those found by pattern, and all spans."""
+    found = secrets.scan(_table(spark, folder, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+    by_pattern = F.filter("spans", lambda s: s["kind"] != "entropy")
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to keep: fixed limits on length and repeats, then the fitted rules."""
+    judged = quality.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by")
