@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, mixing, quality, secrets, sharding, simhash
+from . import bpe, kdtree, mixing, ppm, quality, secrets, sharding, simhash
+from .text import fold
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +73,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    return kdtree.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document under a model learned from nine tenths of them."""
+    docs = _table(spark, folder, "documents")
+    return ppm.score(docs, fold("doc_id", 10) != 0).withColumn("held_out", fold("doc_id", 10) == 0)
