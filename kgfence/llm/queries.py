@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, kdtree, mixing, ppm, quality, secrets, sharding, simhash
+from . import bpe, kdtree, mixing, ppm, quality, secrets, sharding, simhash, toxicity
 from .text import fold
 
 
@@ -84,3 +84,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every document under a model learned from nine tenths of them."""
     docs = _table(spark, folder, "documents")
     return ppm.score(docs, fold("doc_id", 10) != 0).withColumn("held_out", fold("doc_id", 10) == 0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, with a third of the labels held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    scored = toxicity.score(docs, labels, learn=fold("doc_id", 3) != 1)
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
