@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ESC = r"\\(?:[tbnrf\"'\\]|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8})"
+# Four hexadecimal digits outside the surrogate range, and a pair of surrogates.  Other
+# surrogates and code points above 10FFFF stand for no character, so their lines are malformed.
+_HEX4 = r"(?:[0-9A-CEFa-cef][0-9A-Fa-f]{3}|[Dd][0-7][0-9A-Fa-f]{2})"
+_PAIR = r"[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
+_ESC = (rf"\\(?:[tbnrf\"'\\]|u{_HEX4}|u{_PAIR}"
+        rf"|U(?:0000{_HEX4}|000[1-9A-Fa-f][0-9A-Fa-f]{{4}}|0010[0-9A-Fa-f]{{4}}))")
 _IRI_CHARS = r"[^<>\\\x00-\x20]"
 IRI_BODY = f"{_IRI_CHARS}*+(?:{_ESC}{_IRI_CHARS}*+)*+"
 _LIT_CHARS = r"[^\"\\\n\r]"

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .components import connected_components
+
 
 def profile_neighbourhoods(profile_pairs: DataFrame, profiles: DataFrame, with_self_pairs: bool) -> DataFrame:
     """(profile, neighbours) with the sorted profile names of PN(P).
@@ -78,37 +80,16 @@ def cohort_facts(facts: DataFrame, subject_cohort: DataFrame) -> DataFrame:
         "subject", "predicate", "lexical", "value", "cohort_id")
 
 
-neighbourhood_facts = cohort_facts
-
 
 def cohort_predicates(cohort_facts_df: DataFrame) -> DataFrame:
     return cohort_facts_df.groupBy("cohort_id", "predicate").agg(F.count("*").alias("facts"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, materialize_fn, max_iterations: int = 1000) -> DataFrame:
-    """Connected components by minimum-label propagation over an undirected edge list.
-
-    ``edges`` has (p1, p2) and ``nodes`` (profile).  Each round is one join and one
-    aggregation; the loop stops when no label changes, which takes at most the
-    graph's diameter in rounds.  Each round's labels are materialised to keep the
-    lineage short.  Returns (profile, component) with the smallest node name.
-    """
-    e = edges.select("p1", "p2").where(F.col("p1") != F.col("p2"))
-    e = e.unionByName(e.select(F.col("p2").alias("p1"), F.col("p1").alias("p2"))).distinct()
-    labels = nodes.select("profile", F.col("profile").alias("component"))
-    for i in range(max_iterations):
-        nbr = (e.join(labels.select(F.col("profile").alias("p1"), F.col("component").alias("c")), "p1")
-               .groupBy(F.col("p2").alias("profile")).agg(F.min("c").alias("c")))
-        new = (labels.join(nbr, "profile", "left")
-               .select("profile", F.least("component", F.coalesce("c", "component")).alias("component"),
-                       (F.coalesce(F.col("c"), F.col("component")) < F.col("component")).alias("_changed")))
-        new = materialize_fn(new, f"components_{i}")
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-
+def profile_components(edges: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(``profile``, ``component``): the smallest profile reachable over the edges (``p1``, ``p2``)."""
+    linked = connected_components(edges, "p1", "p2").withColumnRenamed("node", "profile")
+    return profiles.select("profile").join(linked, "profile", "left").select(
+        "profile", F.coalesce("component", "profile").alias("component"))
 
 
 def cohort_stability(before: DataFrame, after: DataFrame) -> DataFrame:

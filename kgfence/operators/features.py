@@ -61,7 +61,7 @@ def distinct_features(features: DataFrame) -> DataFrame:
 
 def eligible_features(features: DataFrame, facts: DataFrame) -> DataFrame:
     """Feature rows of subjects that also hold at least one numeric fact (null values count)."""
-    return features.join(facts.select("subject"), "subject", "left_semi")
+    return features.join(facts.select("subject").distinct(), "subject", "left_semi")
 
 
 def eligible_subjects(features: DataFrame, facts: DataFrame) -> DataFrame:

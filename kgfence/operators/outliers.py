@@ -19,6 +19,7 @@ from .ranking import group_slices
 
 GROUP_KEYS = ("cohort_id", "predicate")
 FENCE_COLUMNS = ("n", "q1", "q3", "lower", "upper")
+QUANTILE_STEPS = 400  # steps between a group's least and greatest value that the sketch is read at
 
 
 def _position(n: Column, p: float) -> Column:
@@ -121,47 +122,30 @@ def iqr_outliers(facts: DataFrame, keys=GROUP_KEYS, limit: int = config.GROUP_SI
 
 
 def approx_iqr_outliers(facts: DataFrame, keys=GROUP_KEYS, limit: int = config.GROUP_SIZE_LIMIT,
-                        k: float = config.FENCE_K, exact_below: int = 5000,
-                        accuracy: int = 100000) -> DataFrame:
-    """Outliers with approximate quartiles for large groups, exact ones for the rest.
-
-    Groups of fewer than ``exact_below`` facts are ranked with a plain window; that
-    is safe because their size is bounded.  Larger groups use ``percentile_approx``,
-    a mergeable sketch built by partial aggregation, so no group is ever sorted in
-    one task.  With rank error at most n / accuracy plus one position, the returned
-    quartiles stay within 1% of n positions of the exact ones for n >= exact_below.
-    The outliers themselves are exact with respect to the returned fences.
+                        k: float = config.FENCE_K, accuracy: int = 100_000) -> DataFrame:
+    """Outliers with quartiles from a mergeable sketch, so no group is ever sorted in one task.
+
+    ``percentile_approx`` reads each group's values at ``QUANTILE_STEPS`` even steps.  The
+    order statistics on both sides of a quartile's position are taken from the nearest step
+    and interpolated.  They are exact in groups of up to ``QUANTILE_STEPS`` / 4 facts and
+    stay within 1% of the positions in larger ones.
     """
     keys = list(keys)
     valued = facts.where(F.col("value").isNotNull())
-    sizes = valued.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > limit)
-    small = sizes.where(F.col("n") < exact_below)
-    large = sizes.where(F.col("n") >= exact_below)
+    steps = [i / QUANTILE_STEPS for i in range(QUANTILE_STEPS + 1)]
+    sketched = (valued.groupBy(*keys).agg(F.count("*").alias("n"), F.percentile_approx("value", steps, accuracy).alias("_q"))
+                .where(F.col("n") > limit))
 
-    w = Window.partitionBy(*keys).orderBy("value", "subject", "lexical")
-    ranked = valued.join(small, keys).withColumn("_r", F.row_number().over(w))
-    n = F.col("n")
-    p1, p3 = _position(n, 0.25), _position(n, 0.75)
+    def quartile(share: float):
+        place = _position(F.col("n"), share)
 
-    def at(r):
-        return F.max(F.when(F.col("_r") == r, F.col("value")))
+        def at(rank):
+            return F.get("_q", F.round(QUANTILE_STEPS * (rank - 0.5) / F.col("n")).cast("int"))
 
-    exact = ranked.groupBy(*keys, "n").agg(
-        (at(F.floor(p1)) + (p1 - F.floor(p1)) * (at(F.ceil(p1)) - at(F.floor(p1)))).alias("q1"),
-        (at(F.floor(p3)) + (p3 - F.floor(p3)) * (at(F.ceil(p3)) - at(F.floor(p3)))).alias("q3"),
-    )
-    approx = (
-        valued.join(large.select(*keys), keys)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n"),
-             F.percentile_approx("value", [0.25, 0.75], accuracy).alias("_q"))
-        .select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
-    )
-    cols = ["subject", "predicate", "lexical", "value", *[c for c in keys if c != "predicate"], *FENCE_COLUMNS]
-
-    def flagged(q: DataFrame) -> DataFrame:
-        # Each branch joins its own fences; the union comes last, over disjoint groups.
-        out = valued.join(with_fences(q, k), keys)
-        return out.where((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).select(*cols)
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        return low + (place - F.floor(place)) * (high - low)
 
-    return flagged(exact).unionByName(flagged(approx))
+    fences = with_fences(sketched.select(*keys, "n", quartile(0.25).alias("q1"), quartile(0.75).alias("q3")), k)
+    cols = ["subject", "predicate", "lexical", "value", *[c for c in keys if c != "predicate"], *FENCE_COLUMNS]
+    return valued.join(fences, keys).where(
+        (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).select(*cols)

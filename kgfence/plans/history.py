@@ -22,11 +22,12 @@ def empty_history(spark: SparkSession) -> DataFrame:
 
 
 def merge_run(history: DataFrame, outliers: DataFrame, run: int) -> DataFrame:
-    """History after merging the outliers of run ``run``."""
+    """History after merging the outliers of run ``run``; only the newest run says what is current."""
     r = outliers.select(*KEY, F.col("value").alias("r_value"), F.col("lower").alias("r_lower"),
                         F.col("upper").alias("r_upper"), F.lit(True).alias("r_hit"))
     j = history.join(r, list(KEY), "full_outer")
     run_c = F.lit(run)
+    newest = history.agg(F.max("last_run")).first()[0] or run
     newer = F.col("last_run").isNull() | (F.col("last_run") < run_c)
     hit = F.coalesce(F.col("r_hit"), F.lit(False))
     take = hit & newer
@@ -35,7 +36,8 @@ def merge_run(history: DataFrame, outliers: DataFrame, run: int) -> DataFrame:
         F.coalesce(F.col("first_run"), run_c).cast("int").alias("first_run"),
         F.when(take, run_c).otherwise(F.col("last_run")).cast("int").alias("last_run"),
         (F.coalesce(F.col("runs_flagged"), F.lit(0)) + F.when(take, 1).otherwise(0)).cast("int").alias("runs_flagged"),
-        F.when(newer, hit).otherwise(F.col("current")).alias("current"),
+        F.when(F.lit(run < newest), F.coalesce("current", F.lit(False)))
+        .when(newer, hit).otherwise(F.col("current")).alias("current"),
         F.when(take, F.col("r_value")).otherwise(F.col("value")).alias("value"),
         F.when(take, F.col("r_lower")).otherwise(F.col("lower")).alias("lower"),
         F.when(take, F.col("r_upper")).otherwise(F.col("upper")).alias("upper"),

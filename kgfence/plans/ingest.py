@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
+from ..operators.triples import clean_triples, triple_quarantine
 from ..sources import ntriples as NT
 from .pipeline import OutlierJob
 
@@ -49,6 +50,14 @@ def ingest_ntriples(lines: DataFrame, table_path: str | None = None,
     return triples, rejects
 
 
+def store_valid_triples(triples: DataFrame, table_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the well-formed triples to one table and the others, with the reason, to another."""
+    clean_triples(triples).write.mode("overwrite").parquet(table_path)
+    triple_quarantine(triples).write.mode("overwrite").parquet(quarantine_path)
+    spark = triples.sparkSession
+    return spark.read.parquet(table_path), spark.read.parquet(quarantine_path)
+
+
 def outlier_lines(outliers: DataFrame) -> DataFrame:
     """'(' subject ',' predicate ',' lexical ')' per outlier, unquoted and unescaped."""
     return outliers.select(
@@ -63,17 +72,23 @@ def write_outliers(outliers: DataFrame, path: str) -> None:
 
 def detect_outliers_from_dump(spark: SparkSession, input_path: str, output_path: str,
                               strategy: str = "exact", quarantine_path: str | None = None,
-                              group_size_limit: int = config.GROUP_SIZE_LIMIT) -> DataFrame:
+                              group_size_limit: int = config.GROUP_SIZE_LIMIT,
+                              min_similarity: float = config.MIN_SIMILARITY,
+                              max_distance: float = config.MAX_DISTANCE) -> DataFrame:
     """Dump files in, outlier lines out; returns the lines as written.
 
     The strategy is checked before anything is read, written or removed.  When no
-    group is large enough to score, the output is empty rather than an error.
+    group is large enough to score, the output is empty rather than an error.  Malformed
+    lines go to ``quarantine_path``, by default a folder beside the output.  The exact
+    strategy compares similarities with ``min_similarity``, the others distances with
+    ``max_distance``.
     """
     if strategy not in JOB_STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; expected one of {JOB_STRATEGIES}")
     lines = read_dump_lines(spark, input_path)
-    triples, _ = ingest_ntriples(lines, quarantine_path=quarantine_path)
-    job = OutlierJob(triples.select(*NT.TRIPLE_COLUMNS), strategy=strategy, group_size_limit=group_size_limit)
+    triples, _ = ingest_ntriples(lines, quarantine_path=quarantine_path or f"{output_path.rstrip('/')}_rejects")
+    job = OutlierJob(triples.select(*NT.TRIPLE_COLUMNS), strategy=strategy, group_size_limit=group_size_limit,
+                     min_similarity=min_similarity, max_distance=max_distance)
     write_outliers(job.outliers, output_path)
     return spark.read.text(output_path).select(F.col("value").alias("line"))
 
@@ -83,14 +98,16 @@ def main(argv=None) -> int:
     p.add_argument("--input", required=True, help="dump files (text) or a Parquet table of dump lines")
     p.add_argument("--output", required=True, help="folder for the outlier text lines (replaced)")
     p.add_argument("--strategy", default="exact", help=f"one of {', '.join(JOB_STRATEGIES)}")
-    p.add_argument("--quarantine", default=None, help="optional folder for malformed lines")
+    p.add_argument("--quarantine", default=None, help="folder for malformed lines; by default beside the output")
     p.add_argument("--group-size-limit", type=int, default=config.GROUP_SIZE_LIMIT)
+    p.add_argument("--min-similarity", type=float, default=config.MIN_SIMILARITY, help="cut-off of the exact strategy")
+    p.add_argument("--max-distance", type=float, default=config.MAX_DISTANCE, help="cut-off of the other strategies")
     args = p.parse_args(argv)
     if args.strategy not in JOB_STRATEGIES:
         p.error(f"unknown strategy {args.strategy!r}")
     spark = SparkSession.builder.appName("kgfence").getOrCreate()
     detect_outliers_from_dump(spark, args.input, args.output, args.strategy, args.quarantine,
-                              args.group_size_limit)
+                              args.group_size_limit, args.min_similarity, args.max_distance)
     return 0
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.ranking import materialize
 
 
-def class_ancestors(classes: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def class_ancestors(classes: DataFrame) -> DataFrame:
     """Transitive closure of ``parent_iri`` by breadth-first rounds of joins.
 
     Round d joins the pairs first reached at distance d with the parent edges and
@@ -21,7 +23,7 @@ def class_ancestors(classes: DataFrame, max_depth: int = 10_000) -> DataFrame:
                             F.lit(1).alias("distance"))
     found = materialize(frontier, "ancestors_1")
     frontier = found
-    for depth in range(2, max_depth + 2):
+    for depth in count(2):
         step = (frontier.join(edges, frontier.ancestor_iri == edges.via)
                 .select("class_iri", F.col("next").alias("ancestor_iri")).distinct())
         new = step.join(found.select("class_iri", "ancestor_iri"), ["class_iri", "ancestor_iri"], "left_anti")
@@ -30,4 +32,3 @@ def class_ancestors(classes: DataFrame, max_depth: int = 10_000) -> DataFrame:
             return found.select("class_iri", "ancestor_iri", F.col("distance").cast("int"))
         found = materialize(found.unionByName(new), f"ancestors_upto_{depth}")
         frontier = new
-    raise RuntimeError(f"hierarchy deeper than {max_depth}")

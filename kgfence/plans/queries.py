@@ -19,7 +19,7 @@ from ..operators import similarity as S
 from ..operators import triples as T
 from ..operators.cohorts import cohort_predicates as _cohort_predicates
 from ..operators.cohorts import cohort_stability as _cohort_stability
-from ..operators.cohorts import connected_components
+from ..operators.cohorts import profile_components
 from ..operators.ranking import materialize
 from ..operators.ranking import scratch_path
 from ..sources import ntriples as NT
@@ -86,7 +86,10 @@ def local_name_collisions(spark, folder):
 
 
 def validate_triples(spark, folder):
-    return T.triple_quarantine(read_triples(spark, folder))
+    """Store the well-formed triples and, apart from them, those that break a rule; return the latter."""
+    _, quarantined = I.store_valid_triples(read_triples(spark, folder), scratch_path(spark, "clean_triples"),
+                                           scratch_path(spark, "invalid_triples"))
+    return quarantined
 
 
 # --- features --------------------------------------------------------------------------
@@ -209,7 +212,7 @@ def containment_pairs(spark, folder):
 def similarity_components(spark, folder):
     job = _job(spark, folder, "exact")
     edges = S.exact_component_edges(job.profiles, job.min_similarity)
-    comp = connected_components(edges, job.profiles.select("profile"), materialize)
+    comp = profile_components(edges, job.profiles)
     sizes = (comp.join(job.profiles.select("profile", "subjects"), "profile")
              .groupBy("component").agg(F.sum("subjects").cast("bigint").alias("size")))
     return (job.members.join(comp, "profile").join(sizes, "component")
@@ -445,7 +448,7 @@ def write_outliers(spark, folder):
 
 def detect_outliers_from_dump(spark, folder, strategy: str = "exact"):
     return I.detect_outliers_from_dump(spark, table_path(folder, NT_LINES), scratch_path(spark, "dump_outliers"),
-                                       strategy)
+                                       strategy, scratch_path(spark, "dump_rejects"))
 
 
 # --- edit feed ---------------------------------------------------------------------------
@@ -455,7 +458,11 @@ def _changes(spark, folder):
 
 
 def apply_triple_changes(spark, folder):
-    """Merge the feed into a stored copy of the triple table and return the current graph."""
+    """Merge the feed into a stored copy of the triple table and return the current graph.
+
+    Changes without a known operation or event time are stored apart.
+    """
+    materialize(CH.invalid_changes(_changes(spark, folder)), "invalid_changes")
     store = CH.GraphStore(spark, scratch_path(spark, "graph"), read_triples(spark, folder))
     store.apply(_changes(spark, folder))
     return store.triples()
@@ -466,8 +473,10 @@ def outlier_history_merge(spark, folder):
     run1 = OutlierJob(triples, "exact").outliers
     graph = CH.apply_triple_changes(triples, _changes(spark, folder))
     run2 = OutlierJob(materialize(graph, "graph_after_changes"), "exact").outliers
-    h = materialize(H.merge_run(H.empty_history(spark), run1, 1), "history_1")
-    return H.merge_run(h, run2, 2)
+    history = CH.VersionedTable(spark, scratch_path(spark, "outlier_history"))
+    history.write(H.merge_run(H.empty_history(spark), run1, 1), 1)
+    history.write(H.merge_run(history.read(1), run2, 2), 2)
+    return history.read(2)
 
 
 def cohort_stability(spark, folder):

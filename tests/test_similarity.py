@@ -6,8 +6,7 @@ from fractions import Fraction
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kgfence.operators.cohorts import connected_components
-from kgfence.operators.ranking import materialize
+from kgfence.operators.cohorts import profile_components
 from kgfence.operators.similarity import (distance_profile_pairs, exact_component_edges, exact_neighbourhood_keys,
                                          exact_profile_pairs)
 
@@ -120,7 +119,7 @@ def test_component_edges_connect_like_all_similar_pairs(spark, sets):
     df = _sets(spark, sets)
     named = {f"p{i:03d}": set(s) for i, s in enumerate(sets)}
     want = _union_find(named, _brute(sets, lambda a, b: _score(a, b) > 0.6))
-    comp = connected_components(exact_component_edges(df), df.select("profile"), materialize)
+    comp = profile_components(exact_component_edges(df), df)
     got = {}
     for r in comp.collect():
         got.setdefault(r.component, set()).add(r.profile)
