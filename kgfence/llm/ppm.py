@@ -35,7 +35,7 @@ from ..operators.ranking import materialize
 
 ORDER = 5
 TRIE_SHARE = 1e-6  # so at most a million symbols in each order
-COMMON_SHARE = 5e-6  # so at most 200,000 words
+COMMON_SHARE = 2e-6  # so at most 500,000 words
 PENDING_WORDS = 300_000  # distinct words counted in a task before it passes them on
 KINDS = 8  # kinds of text: one less than this many frequent words, and all others
 END = ""  # stands for the end of a text

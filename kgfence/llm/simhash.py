@@ -33,6 +33,7 @@ from ..operators.ranking import materialize
 
 FANOUT = 16  # nodes under one upper node
 BLOCK_LIMIT = 1_000_000  # distinct fingerprints that may share one block value
+FREE_BITS = 20  # no more than 2**20 distinct fingerprints can agree in all other bits
 
 
 def text_fingerprint(text: str, shingle_words: int) -> int:
@@ -135,7 +136,7 @@ def _shards(codes: DataFrame, max_bits: int, block_limit: int) -> DataFrame:
         rows = rows.withColumn("value", F.col("code").bitwiseAND(F.col("mask")))
         crowded = rows.groupBy("mask", "value").count().where(F.col("count") > block_limit).drop("count")
         finer = {m: _cut(m, max_bits + 1) for m in masks}
-        if len(set(finer[masks[0]])) <= 1 or crowded.isEmpty():
+        if 64 - masks[0].bit_count() <= FREE_BITS or crowded.isEmpty():
             break
         crowded = materialize(crowded, "crowded_blocks")
         done.append(rows.join(crowded, ["mask", "value"], "left_anti").select("code", "mask", "value"))
