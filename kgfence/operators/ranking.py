@@ -17,11 +17,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _PART_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -46,7 +50,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint folder, unique to this call."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/kgfence-{uuid.uuid4().hex}/{name}"
+    root = _stage_folder.get() or checkpoint_dir(spark).rstrip("/")
+    return f"{root}/kgfence-{uuid.uuid4().hex}/{name}"
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever :func:`materialize` stores inside the block when the block ends.
+
+    Results that are still needed afterwards must be written elsewhere within it.
+    """
+    folder = scratch_path(spark, "stages")
+    outer = _stage_folder.set(folder)
+    try:
+        yield
+    finally:
+        _stage_folder.reset(outer)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -61,6 +61,14 @@ class OutlierJob:
         self.coefficients = minhash_coefficients
         self._materialize = materialize_stages
 
+    def with_strategy(self, strategy: str) -> OutlierJob:
+        """The same job under another strategy; both share facts, features and profiles."""
+        job = OutlierJob(self.triples, strategy, self.identity, self.strip_generic, self.min_similarity,
+                         self.max_distance, self.limit, self.k, self.num_features, self.coefficients,
+                         self._materialize)
+        job.facts, job.eligible_features, job.profiles = self.facts, self.eligible_features, self.profiles
+        return job
+
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, name) if self._materialize else df
 

@@ -8,10 +8,12 @@ of :class:`~kgfence.plans.pipeline.OutlierJob`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
+from .. import config
 from ..functions.terms import local_name
 from ..operators import features as FT
 from ..operators import outliers as O
@@ -106,12 +108,6 @@ def subject_features(spark, folder):
     return FT.subject_features(read_triples(spark, folder))
 
 
-def distinct_features(spark, folder):
-    """Feature rows supplied twice, as a caller might, reduced to one row each."""
-    f = FT.subject_features(read_triples(spark, folder))
-    return FT.distinct_features(f.unionByName(f))
-
-
 def eligible_subjects(spark, folder):
     job = _job(spark, folder)
     return job.members.select("subject")
@@ -170,12 +166,12 @@ def lsh_pair_recall(spark, folder):
     Counted on profile pairs weighted by the subject pairs each stands for, with one
     tagged aggregation per method: no subject pairs are built.
     """
-    triples = read_triples(spark, folder)
-    truth = _weighted_pairs(OutlierJob(triples, "lossless"))
+    job = _job(spark, folder, "lossless")
+    truth = _weighted_pairs(job)
     parts = [spark.createDataFrame([(m, None, None, 0, 0, 0) for m in ("vocabulary", "hashing")],
                                    "method string, p1 string, p2 string, w bigint, t int, f int")]
     for method in ("vocabulary", "hashing"):
-        found = _weighted_pairs(OutlierJob(triples, method))
+        found = _weighted_pairs(job.with_strategy(method))
         parts.append(truth.select(F.lit(method).alias("method"), "p1", "p2", "w", F.lit(1).alias("t"),
                                   F.lit(0).alias("f")))
         parts.append(found.select(F.lit(method).alias("method"), "p1", "p2", "w", F.lit(0).alias("t"),
@@ -203,6 +199,30 @@ def _weighted_pairs(job: OutlierJob) -> DataFrame:
     return p.select("p1", "p2", w.alias("w")).where(F.col("w") > 0)
 
 
+def profile_pairs(spark, folder):
+    """Similar pairs of feature sets under every strategy, with the subject pairs that each stands for.
+
+    This is the compact form of the subject-pair joins: its size does not depend on how
+    many subjects share a feature set.
+    """
+    job = _job(spark, folder, "exact")
+    parts = []
+    for name in config.STRATEGIES:
+        score = F.col("similarity") if name == "exact" else 1 - F.col("distance")
+        parts.append(job.with_strategy(name).profile_pairs.select(
+            F.lit(name).alias("strategy"), "p1", "p2", score.alias("similarity")))
+    pairs = reduce(DataFrame.unionByName, parts)
+    for i in ("1", "2"):
+        pairs = pairs.join(job.profiles.select(
+            F.col("profile").alias(f"p{i}"), F.col("features").alias(f"features{i}"),
+            F.col("subjects").cast("bigint").alias(f"subjects{i}")), f"p{i}")
+    with_itself = (F.col("p1") == F.col("p2")) & (F.col("strategy") != "exact")
+    stands_for = F.col("subjects1") * (F.col("subjects2") - F.when(with_itself, 1).otherwise(0))
+    return pairs.withColumn("pairs", stands_for).where("pairs > 0").select(
+        "strategy", "features1", "features2", "subjects1", "subjects2", "pairs", "similarity",
+        S.containment_relation(F.col("features1"), F.col("features2")).alias("relation"))
+
+
 def containment_pairs(spark, folder):
     job = _job(spark, folder, "exact")
     rel = S.containment_pairs(job.profile_pairs, job.profiles)
@@ -295,8 +315,15 @@ def global_predicate_outliers(spark, folder):
 
 # --- reports ---------------------------------------------------------------------------
 
-def cohort_summary(spark, folder):
+def _report_job(spark: SparkSession, folder: str) -> OutlierJob:
+    """An exact job whose cohort facts are stored, since reports read them several times."""
     job = _job(spark, folder, "exact")
+    job.cohort_facts = materialize(job.cohort_facts, "cohort_facts")
+    return job
+
+
+def cohort_summary(spark, folder):
+    job = _report_job(spark, folder)
     members = job.cohorts.groupBy("cohort_id").agg(F.count("*").alias("subjects"))
     valued = job.cohort_facts.where(F.col("value").isNotNull())
     facts = valued.groupBy("cohort_id").agg(F.count("*").alias("facts"),
@@ -309,7 +336,7 @@ def cohort_summary(spark, folder):
 
 
 def outlier_summary_by_predicate(spark, folder):
-    job = _job(spark, folder, "exact")
+    job = _report_job(spark, folder)
     scored = job.large_groups.groupBy("predicate").agg(
         F.count("*").alias("scored_groups"), F.sum("n").alias("scored_facts"))
     flagged = job.outliers.groupBy("predicate").agg(F.count("*").alias("outliers"))
@@ -355,7 +382,7 @@ def outlier_severity_top(spark, folder, top: int = 10, salts: int = 64):
 
 
 def unscored_facts(spark, folder):
-    job = _job(spark, folder, "exact")
+    job = _report_job(spark, folder)
     facts = job.facts
     scored = (job.cohort_facts.where(F.col("value").isNotNull())
               .join(job.large_groups.select("cohort_id", "predicate"), ["cohort_id", "predicate"]))
@@ -368,14 +395,14 @@ def unscored_facts(spark, folder):
 
 def strategy_comparison(spark, folder):
     """Outliers of each strategy against the exact strategy's, by one tagged aggregation."""
-    triples = read_triples(spark, folder)
     keys = ["subject", "predicate", "lexical"]
-    strategies = ("exact", "lossless", "vocabulary", "hashing")
-    exact = OutlierJob(triples, "exact").outliers.select(*keys)
+    strategies = config.STRATEGIES
+    job = _job(spark, folder, "exact")
+    exact = materialize(job.outliers.select(*keys), "exact_outliers")
     parts = [spark.createDataFrame([(s, None, None, None, 0, 0) for s in strategies],
                                    "strategy string, subject string, predicate string, lexical string, a int, e int")]
     for name in strategies:
-        o = exact if name == "exact" else OutlierJob(triples, name).outliers.select(*keys)
+        o = exact if name == "exact" else job.with_strategy(name).outliers.select(*keys)
         parts.append(o.select(F.lit(name).alias("strategy"), *keys, F.lit(1).alias("a"), F.lit(0).alias("e")))
         parts.append(exact.select(F.lit(name).alias("strategy"), *keys, F.lit(0).alias("a"), F.lit(1).alias("e")))
     tagged = parts[0]
