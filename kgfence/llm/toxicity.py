@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 LABELLED_ROWS = 10_000  # labelled texts that the stems are learned from, at most
 STEM_LENGTHS = (4, 5, 6, 7)
 REMEMBERED = 500_000  # words whose weight a task keeps
+COUNTED = 1_000_000  # letters counted at a time, so that memory doesn't grow with the texts
 #: Letters that a digit or sign may stand for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
@@ -55,8 +56,10 @@ def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size**3, np.int64)
         for batch in batches:
-            p = _places(" ".join(t.as_py() or "" for t in batch.column(0)))
-            counts += np.bincount(p[:-2] * size**2 + p[1:-1] * size + p[2:], minlength=size**3)
+            joined = " ".join(t.as_py() or "" for t in batch.column(0))
+            for at in range(0, len(joined), COUNTED):
+                p = _places(joined[at : at + COUNTED + 2])  # pieces overlap by two letters
+                counts += np.bincount(p[:-2] * size**2 + p[1:-1] * size + p[2:], minlength=size**3)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["letters", "n"])
 
