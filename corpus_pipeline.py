@@ -16,35 +16,54 @@ from kgfence.operators.ranking import materialize
 TOXIC = 0.7
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which tells rows apart even where ids are missing or repeated."""
+    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+
+
+def _once(docs: DataFrame, counted: DataFrame) -> DataFrame:
+    """``docs`` with one row of each ``_row``; ``counted`` has the ``_row`` of every row."""
+    repeated = materialize(counted.groupBy("_row").count().where("count > 1").select("_row"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    one_each = docs.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return docs.join(repeated, "_row", "left_anti").unionByName(one_each)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below ``TOXIC``."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    toxic = toxicity.score(docs, labels).where(F.col("score") >= TOXIC).select("doc_id")
-    return docs.join(materialize(toxic, "toxic"), "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row(docs)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
+    labels = rows.select("doc_id", "_row").join(labels, "doc_id").select("_row", "toxic")
+    toxic = toxicity.score(rows, labels, key="_row").where(F.col("score") >= TOXIC).select("_row")
+    return rows.join(materialize(toxic, "toxic"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document, by id, of each class of near-duplicates."""
-    classes = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    copies = classes.where("doc_id != component_id").select("doc_id")
-    return docs.join(materialize(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    """The first document, by id, of each class of near-duplicates; of repeated rows, one."""
+    rows = _with_row(docs)
+    classes = materialize(simhash.near_duplicates(rows, shingle_words=3, max_bits=2, key="_row"), "classes")
+    first = F.col("_row") == F.col("component_id")
+    kept = rows.join(classes.where(~first).select("_row"), "_row", "left_anti")
+    return _once(kept, classes.where(first)).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with their secrets replaced by a mark."""
-    found = secrets.scan(docs).where(F.size("spans") > 0).select(
-        "doc_id", secrets.redact(F.col("text"), F.col("spans")).alias("redacted"))
-    joined = docs.join(found, "doc_id", "left")
-    text = F.coalesce("redacted", "text")
-    n_chars = F.when(F.col("redacted").isNotNull(), F.length("redacted")).otherwise(F.col("n_chars"))
-    return joined.withColumns({"text": text, "n_chars": n_chars.cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+    found = secrets.scan(docs.select(F.struct("*").alias("doc"), "text"), key="doc")
+    redacted = found.select("doc", F.when(F.size("spans") > 0, secrets.redact(F.col("text"), F.col("spans"))).alias("redacted"))
+    changed = {"text": F.coalesce("redacted", "doc.text"),
+               "n_chars": F.coalesce(F.length("redacted"), "doc.n_chars").cast(docs.schema["n_chars"].dataType)}
+    return redacted.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: not at all, once, or repeated."""
-    copies = mixing.mix(docs, weights=[1, 2, 3], max_copies=3).where("copies > 0").select("doc_id", "copies")
-    taken = docs.join(materialize(copies, "mix"), "doc_id")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select(docs.columns)
+    rows = _with_row(docs)
+    mixed = materialize(mixing.mix(rows, weights=[1, 2, 3], max_copies=3, key="_row").select("_row", "copies"), "mix")
+    copies = mixed.groupBy("_row").agg(F.sum("copies").alias("_copies")).where("_copies > 0")
+    taken = _once(rows, mixed).join(copies, "_row")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies"))).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

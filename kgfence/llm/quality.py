@@ -25,27 +25,28 @@ GRID = 500  # cut-offs tried for a share between 0 and 1
 MEASURES = ["symbols", "capitals", "repeats", "same_lines"]
 
 
-def measure(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def measure(docs: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
     """Counts and shares of every text; a null text counts as empty.
 
-    Returns (``key``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
+    Returns (``key``, ``stratum``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``) and the shares in ``MEASURES``.  ``n_repeat_words`` counts the words
     inside three-word windows that occur at least twice in the text.
     """
-    rows = docs.select(docs[key].alias("key"), body(docs[text]).alias("text"), words(docs[text]).alias("words"))
+    rows = docs.select(docs[key].alias("key"), F.coalesce(docs[stratum].cast("string"), F.lit("")).alias("stratum"),
+                       body(docs[text]).alias("text"), words(docs[text]).alias("words"))
     n = F.size("words")
     lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     windows = F.when(n >= 3, F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.struct(
         F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("h"), i.alias("i"))))
     rows = rows.select(
-        "key", n.alias("n_words"), F.length(F.array_join("words", "")).alias("word_chars"),
+        "key", "stratum", n.alias("n_words"), F.length(F.array_join("words", "")).alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).alias("n_symbols"), F.regexp_count("text", F.lit("[A-Z]")).alias("n_capitals"),
         lines.alias("lines"), F.sort_array(windows).alias("windows"))
     same = F.filter("windows", lambda w, j: (F.get("windows", j - 1)["h"] == w["h"]).eqNullSafe(F.lit(True))
                     | (F.get("windows", j + 1)["h"] == w["h"]).eqNullSafe(F.lit(True)))
     covered = F.array_distinct(F.flatten(F.transform(same, lambda w: F.array(w["i"], w["i"] + 1, w["i"] + 2))))
     counts = rows.select(
-        "key", *(F.col(c).cast("bigint") for c in ("n_words", "word_chars", "n_symbols", "n_capitals")),
+        "key", "stratum", *(F.col(c).cast("bigint") for c in ("n_words", "word_chars", "n_symbols", "n_capitals")),
         F.size("lines").alias("n_lines"), (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(F.size(covered), F.lit(0)).cast("bigint").alias("n_repeat_words"))
 
@@ -53,7 +54,7 @@ def measure(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
         return F.coalesce(F.least(F.try_divide(F.col(part), F.col(whole)), F.lit(1.0)), F.lit(0.0))
 
     return counts.select(
-        F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        F.col("key").alias(key), "stratum", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         share("n_symbols", "word_chars").alias("symbols"), share("n_capitals", "word_chars").alias("capitals"),
         share("n_repeat_words", "n_words").alias("repeats"), share("n_dup_lines", "n_lines").alias("same_lines"))
 
@@ -103,12 +104,12 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.01, error: float =
     """The counts of every text with ``rejected_by``, the measures whose rule rejects it.
 
     ``labels`` has ``key`` and ``label`` (1 good, 0 bad) for some documents; a document's
-    label sets cut-offs only and never decides its own verdict.  A null stratum is one of
-    its own.  Repeated rows are judged alike.
+    label sets cut-offs only and never decides its own verdict.  A null stratum counts as an
+    empty one.  Repeated rows are judged alike, a row without a key like any other, and a
+    document with both labels counts as bad.
     """
-    strata = docs.select(docs[key].alias(key), F.coalesce(docs[stratum].cast("string"), F.lit("")).alias("stratum")).distinct()
-    measured = materialize(measure(docs, key, text), "measures").join(strata, key)
-    known = labels.select(labels[key].alias(key), (labels[label] == 1).alias("good")).where("good is not null")
+    measured = materialize(measure(docs, key, text, stratum), "measures")
+    known = labels.groupBy(labels[key].alias(key)).agg(F.min(labels[label] == 1).alias("good")).where("good is not null")
     limits = cutoffs(measured.join(known, key), risk, error)
     limits = limits.groupBy("stratum").pivot("measure", MEASURES).agg(F.first("cutoff"))
     limits = limits.select("stratum", *(F.col(m).alias(f"{m}_cutoff") for m in MEASURES))

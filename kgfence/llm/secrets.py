@@ -59,18 +59,18 @@ def highest_entropy(letters: Column, window: int = WINDOW) -> Column:
     def occurs(letter: Column, part: Column) -> Column:
         return F.length(part) - F.length(F.replace(part, letter, F.lit("")))
 
-    def step(state: Column, i: Column) -> Column:
-        full = i > window
-        inside = F.substring(letters, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
+    def step(state: Column, letter: Column) -> Column:
+        inside = state["inside"]
+        full = F.length(inside) == window
         kept = F.when(full, F.substring(inside, F.lit(2), F.lit(window))).otherwise(inside)
-        leaves, enters = occurs(F.substring(inside, F.lit(1), F.lit(1)), inside), occurs(F.substring(letters, i, F.lit(1)), kept)
+        leaves, enters = occurs(F.substring(inside, F.lit(1), F.lit(1)), inside), occurs(letter, kept)
         total = (state["total"] - F.when(full, weight(leaves) - weight(leaves - 1)).otherwise(0.0)
                  + weight(enters + 1) - weight(enters))
-        bits = F.when(i >= window, F.lit(math.log2(window)) - total / window).otherwise(0.0)
-        return F.struct(total.alias("total"), F.greatest(state["best"], bits).alias("best"))
+        bits = F.when(F.length(kept) == window - 1, F.lit(math.log2(window)) - total / window).otherwise(0.0)
+        return F.struct(total.alias("total"), F.greatest(state["best"], bits).alias("best"), F.concat(kept, letter).alias("inside"))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(letters)), start, step, lambda state: state["best"])
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"), F.lit("").alias("inside"))
+    return F.aggregate(F.split(letters, ""), start, step, lambda state: state["best"])
 
 
 def _is_secret(candidate: Column) -> Column:

@@ -174,6 +174,8 @@ def test_quality_cutoffs_keep_their_guarantee(spark, docs, texts):
     labels = spark.createDataFrame([(i, int(i < 900)) for i in range(1000)], "doc_id bigint, quality int")
     out = Counter((x.doc_id < 900, "symbols" in x.rejected_by) for x in quality.judge(table, labels).collect() if x.doc_id < 1000)
     assert out == {(True, False): 900, (False, True): 100}
+    odd = spark.createDataFrame([(None, "a b", "en"), (1, "a b", "en"), (1, "c", None)], "doc_id bigint, text string, lang string")
+    assert sorted(x.n_words for x in quality.judge(odd, labels).collect()) == [1, 2, 2]
 
 
 def test_toxicity_on_held_out_texts_and_in_disguise(spark):
@@ -204,3 +206,22 @@ def test_pipeline_applies_its_decisions(spark, tmp_path):
     clean = {x.doc_id: x.text for x in pipeline.redact_secrets(spark, docs, str(tmp_path)).collect()}
     assert clean[41] == "the [secret] of it" and clean[3] == rows[3]
     assert pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "ids"]
+
+
+def test_pipeline_stages_take_missing_and_repeated_ids(spark, tmp_path):
+    import corpus_pipeline as pipeline
+    r = random.Random(8)
+    prose = [" ".join(r.choices(WORDS, k=50)) for _ in range(12)]
+    rows = [(None if i < 6 else i, t, "en", "a", len(t)) for i, t in enumerate(prose)]
+    rows += [rows[7], rows[7], (8, "secret: '9f8e7d6c5b' of it", "en", None, None), (None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    spark.createDataFrame([(7, 0), (None, 1)], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+
+    def after(stage):
+        return Counter(x.text for x in stage(spark, docs, str(tmp_path)).collect())
+    everything = Counter(x[1] for x in rows)
+    assert after(pipeline.drop_toxic) == everything
+    assert after(pipeline.drop_near_duplicates) == Counter(set(everything))
+    assert after(pipeline.redact_secrets) == everything - Counter([rows[-2][1]]) + Counter(["[secret]' of it"])
+    mixed = after(pipeline.mix_sources)
+    assert mixed[None] == 1 and set(mixed) <= set(everything) and all(n <= 3 * everything[t] for t, n in mixed.items())
