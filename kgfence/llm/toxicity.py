@@ -9,7 +9,9 @@ model of three letters in a row, counted over the whole corpus.  Plain words pas
 The restored words are looked up among word stems whose presence tells toxic texts from others.
 A stem's weight rests on the number of different words it follows in toxic training texts, so
 that copies of one text count once, and on a significance test corrected for the number of stems
-tried.  A text's score is its strongest stem's weight.
+tried.  Stems that occur by chance in clean texts may still tell when several different words
+share them, so two and three such words have weights of their own.  A text's score is its
+strongest weight.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from pyspark.sql import functions as F
 
 LABELLED_ROWS = 10_000  # labelled texts that the stems are learned from, at most
 STEM_LENGTHS = (4, 5, 6, 7)
+LEVELS = "123"  # different words of a text that share a stem: at least so many
+PRIOR = 4  # texts' worth of trust in the next shorter stem when a stem is weighed
 REMEMBERED = 500_000  # words whose weight a task keeps
 COUNTED = 1_000_000  # letters counted at a time, so that memory doesn't grow with the texts
 #: Letters that a digit or sign may stand for.
@@ -123,36 +127,52 @@ def stems(word: str) -> list[str]:
     return [word + ".", *(word[:n] for n in STEM_LENGTHS if len(word) >= n)]
 
 
+def signs(words: set[str]) -> set[str]:
+    """The stems of a text, each after the number of words that share it, at each level reached."""
+    shared = Counter(stem for word in words for stem in stems(word))
+    return {level + stem for stem, n in shared.items() for level in LEVELS[:n]}
+
+
+def _shorter(sign: str) -> str:
+    """The same sign with the next shorter stem; empty if there is none."""
+    length = max((n for n in STEM_LENGTHS if n < len(sign) - 1), default=0)
+    return sign[: length + 1] if length else ""
+
+
 def learn_stems(texts: list[str], toxic: list[bool], model: np.ndarray) -> dict[str, float]:
-    """Weights between 0 and 1 of the stems that tell toxic texts from others."""
+    """Weights between 0 and 1 of the signs that tell toxic texts from others."""
     known: dict[str, str] = {}
     bad = [_words(t.lower(), model, known) for t, y in zip(texts, toxic) if y]
     rate = (len(bad) + 1) / (len(texts) + 2)
-    in_bad = Counter(stem for words in bad for stem in {s for w in set(words) for s in stems(w)})
+    in_bad = Counter(sign for words in bad for sign in signs(set(words)))
     tried = {s for s, n in in_bad.items() if n >= 3}
     before = defaultdict(set)
     for words in bad:
         for previous, word in zip(["", *words], words):
             for stem in stems(word):
-                if stem in tried:
+                if "1" + stem in tried:
                     before[stem].add(previous)
     in_good = Counter()
     for text, y in zip(texts, toxic):
         if not y:
-            in_good.update({s for w in set(_words(text.lower(), model, known)) for s in stems(w)} & tried)
+            in_good.update(signs(set(_words(text.lower(), model, known))) & tried)
     weights = {}
-    contexts = {stem: min(in_bad[stem], len(before[stem])) for stem in tried}
-    mixed = {stem for stem in tried if in_good[stem]}
-    explained = {longer[:n] for longer in tried - mixed for n in STEM_LENGTHS
-                 if longer[:n] in mixed and contexts[longer] >= 0.8 * contexts[longer[:n]]}
-    for stem in tried - explained:  # a beginning says nothing of its own if one longer stem accounts for it
-        n = contexts[stem]
-        share = n / (n + in_good[stem])
+    contexts = {sign: min(in_bad[sign], len(before[sign[1:]])) for sign in tried}
+    mixed = {sign for sign in tried if in_good[sign]}
+    explained = {longer[: n + 1] for longer in tried - mixed for n in STEM_LENGTHS
+                 if longer[: n + 1] in mixed and contexts[longer] >= 0.8 * contexts[longer[: n + 1]]}
+    telling = tried - explained
+    for sign in telling:  # a beginning says nothing of its own if one longer stem accounts for it
+        n, shorter = contexts[sign], _shorter(sign)
+        share = n / (n + in_good[sign])
+        if shorter in telling:
+            expected = contexts[shorter] / (contexts[shorter] + in_good[shorter])
+            share = (n + PRIOR * expected) / (n + in_good[sign] + PRIOR)
         if share > 0.5:
             rest = (1 - share) * math.log((1 - share) / (1 - rate)) if share < 1 else 0.0
-            evidence = (n + in_good[stem]) * (share * math.log(share / rate) + rest) - math.log(len(tried))
+            evidence = (n + in_good[sign]) * (share * math.log(share / rate) + rest) - math.log(len(tried))
             if evidence > 0:
-                weights[stem] = share**4 * evidence / (evidence + 1)
+                weights[sign] = share**4 * evidence / (evidence + 1)
     return weights
 
 
@@ -176,7 +196,7 @@ def fit(docs: DataFrame, labels: DataFrame, model: np.ndarray, key: str = "doc_i
 
 def score(docs: DataFrame, labels: DataFrame, learn: Column | None = None, key: str = "doc_id", text: str = "text",
           label: str = "toxic", labelled_rows: int = LABELLED_ROWS) -> DataFrame:
-    """(``key``, ``score`` from 0 to 1, ``evidence``: the strongest restored word) for every row.
+    """(``key``, ``score`` from 0 to 1, ``evidence``: the strongest restored word or stem) for every row.
 
     ``labels`` has ``key`` and ``label`` (1 for toxic); only its rows where ``learn`` holds are
     learned from.  Empty and null texts score 0, and so does every text if no label is toxic.
@@ -190,21 +210,28 @@ def score(docs: DataFrame, labels: DataFrame, learn: Column | None = None, key:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, weights = shared.value
-        known: dict[str, tuple[float, str]] = {}  # words as written, with weight and reading
+        known: dict[str, tuple[float, str, tuple]] = {}  # words as written, with weight, reading and stems that count
+        countable = {sign[1:] for sign in weights if sign[0] > "1"}
 
-        def weigh(word: str) -> tuple[float, str]:
+        def weigh(word: str) -> tuple[float, str, tuple]:
             if len(known) > REMEMBERED:
                 known.clear()
             read = readings(word, model)
-            known[word] = found = (max((weights.get(s, 0.0) for s in stems(read)), default=0.0), read)
+            own = stems(read)
+            known[word] = found = (max(weights.get("1" + s, 0.0) for s in own), read, tuple(s for s in own if s in countable))
             return found
 
+        def strongest(words: set[str]) -> tuple[float, str]:
+            found = {read: (weight, counted) for weight, read, counted in (known.get(w) or weigh(w) for w in words) if weight or counted}
+            shared = Counter(stem for _, counted in found.values() for stem in counted)
+            repeated = [(weights.get(level + stem, 0.0), stem) for stem, n in shared.items() for level in LEVELS[1:n]]
+            return max([*((weight, read) for read, (weight, _) in found.items()), *repeated], default=(0.0, ""))
+
         for batch in batches:
             best = []
             for t in batch.column(1):
                 t = (t.as_py() or "").lower()
-                words = {*t.split(), *spread_words(t)}
-                best.append(max((known.get(w) or weigh(w) for w in words), default=(0.0, "")))
+                best.append(strongest({*t.split(), *spread_words(t)}))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([w for w, _ in best], pa.float64()), pa.array([r if w else None for w, r in best], pa.string())],
                 ["key", "score", "evidence"])

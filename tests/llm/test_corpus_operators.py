@@ -225,3 +225,18 @@ def test_pipeline_stages_take_missing_and_repeated_ids(spark, tmp_path):
     assert after(pipeline.redact_secrets) == everything - Counter([rows[-2][1]]) + Counter(["[secret]' of it"])
     mixed = after(pipeline.mix_sources)
     assert mixed[None] == 1 and set(mixed) <= set(everything) and all(n <= 3 * everything[t] for t, n in mixed.items())
+
+
+def test_stems_that_several_words_share_tell_more_than_one():
+    r = random.Random(9)
+    ends = [a + b for a in "bdfglm" for b in "aeiou"]
+
+    def text(n):
+        return " ".join(r.sample([*r.choices(WORDS, k=40), *("grumb" + e for e in r.sample(ends, n))], 40 + n))
+    toxic = [i % 5 == 0 for i in range(400)]
+    texts = [text(4 if y else i % 2) for i, y in enumerate(toxic)]  # an invented stem, by chance in clean texts too
+    weights = toxicity.learn_stems(texts, toxic, np.zeros((27, 27, 27)))
+
+    def weight(words):
+        return max((weights.get(sign, 0.0) for sign in toxicity.signs(words)), default=0.0)
+    assert weight({"grumbda", "grumbli", "grumbmo"}) >= 0.7 > weight({"grumbda"})
