@@ -125,12 +125,55 @@ def test_language_model_scores(spark, docs, texts):
     assert ppm.score(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_spelled_words_have_no_more_than_all_probability():
-    vocabulary = ["ab", "abc", "b", "bab", "cab"]
-    flat, place, _ = ppm._letters(vocabulary)
-    levels = [np.unique(ppm._grams(flat, k)[place >= max(k, 1)], return_counts=True) for k in range(ppm.ORDER + 1)]
-    every = ["".join(w) for n in range(1, 7) for w in itertools.product("abc", repeat=n)]
-    assert 0.3 < (10 ** ppm.Trie(levels).spell(every)).sum() <= 1
+def ppm_score(text, training):
+    """log10 probability of a text, byte by byte, from counts of every context."""
+    def read(t):
+        return b"\n" * ppm.ORDER + b" ".join((t or "").encode().lower().split()) + b"\n"
+    after = {}
+    for t in map(read, training):
+        for i in range(ppm.ORDER, len(t)):
+            for k in range(ppm.ORDER + 1):
+                after.setdefault(t[i - k : i], Counter())[t[i]] += 1
+    total, t = 0.0, read(text)
+    for i in range(ppm.ORDER, len(t)):
+        excluded = set()
+        for k in range(ppm.ORDER, -1, -1):
+            left = {s: n for s, n in after.get(t[i - k : i], {}).items() if s not in excluded}
+            if t[i] in left:
+                total += math.log10((left[t[i]] - 0.5) / sum(left.values()))
+                break
+            total += math.log10(len(left) / 2 / sum(left.values())) if left else 0.0
+            excluded |= set(left)
+        else:
+            total -= math.log10(256 - len(excluded))
+    return total
+
+
+def test_every_word_is_predicted_from_the_bytes_before_it(spark):
+    r = random.Random(3)
+    rows = [" ".join(r.choices(WORDS, k=30)) for _ in range(40)] + ["the of and", "and of the", "Zebra  é the", None]
+    got = {x.doc_id: x.score for x in ppm.score(documents(spark, rows), F.col("doc_id") % 4 != 0).collect()}
+    assert all(math.isclose(got[i], ppm_score(t, [x for j, x in enumerate(rows) if j % 4]), rel_tol=1e-9) for i, t in enumerate(rows))
+
+
+def test_rare_contexts_count_in_full(spark, monkeypatch):
+    monkeypatch.setattr(ppm, "COMMON_GRAM", 0.01)  # so most grams and words are joined
+    monkeypatch.setattr(ppm, "COMMON_WORD", 0.05)
+    r = random.Random(5)
+    rows = [" ".join("".join(r.choices("abcde", k=r.randint(1, 7))) for _ in range(20)) for _ in range(30)]
+    got = {x.doc_id: x for x in ppm.score(documents(spark, rows), F.col("doc_id") % 3 != 0).collect()}
+    training = [x for j, x in enumerate(rows) if j % 3]
+    known = {w for t in training for w in t.split()}
+    assert all(math.isclose(got[i].score, ppm_score(t, training), rel_tol=1e-9) for i, t in enumerate(rows))
+    assert all(got[i].n_known == 1 + sum(w in known for w in t.split()) for i, t in enumerate(rows))
+
+
+def test_spelled_texts_have_no_more_than_all_probability():
+    grams, _ = ppm.spell([[w] for w in (b"ab", b"abc", b"b", b"bab", b"cab")])
+    trie = ppm.Trie([ppm.shortened(grams, np.ones(len(grams)), k) for k in range(ppm.ORDER + 1)])
+    every, sizes = ppm.spell([["".join(w).encode()] for n in range(1, 7) for w in itertools.product("abc", repeat=n)])
+    scores = np.add.reduceat(trie.predict(every), np.cumsum(sizes) - sizes)
+    assert 0.3 < (10**scores).sum() <= 1
 
 
 def test_secrets(spark):
