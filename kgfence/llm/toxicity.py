@@ -38,8 +38,8 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 SWAPPED, DROPPED = -1.0, -0.5  # natural log cost of reading a sign as a letter, and of dropping a repeat
 LETTERS = " abcdefghijklmnopqrstuvwxyz"
-#: Four or more single characters in a row, set apart by spaces: a word spread out.
-SPREAD = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
+#: Four or more single characters in a row, set apart by white space: words spread out.
+SPREAD = re.compile(r"(?<!\S)(?:\S\s+){3,}\S(?!\S)")
 REPEATED = re.compile(r"(.)\1\1")
 EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in "@$!|+(") + "¡¿«»“”„‘’…"
 
@@ -74,11 +74,14 @@ def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest word behind a disguised one, in lower case without accents changed."""
-    paths = {(0, 0, ""): (0.0, "")}  # the last two letters and the last sign, with the best way there
+def restore(word: str, model: np.ndarray, spread: bool = False) -> str:
+    """The likeliest word behind a disguised one, in lower case without accents changed.
+
+    With ``spread``, the likeliest words: a space may stand before any letter.
+    """
+    paths = {(0, 0, ""): (0.0, None)}  # the last two letters and the last sign, with the best way there, last letter first
     for sign in word.lower():
-        reached: dict[tuple, tuple[float, str]] = {}
+        reached: dict[tuple, tuple[float, tuple | None]] = {}
         options = [(c, SWAPPED) for c in STANDS_FOR.get(sign, "")] or ([(sign, 0.0)] if sign.isalpha() else [("", 0.0)])
         for (a, b, last), (cost, text) in paths.items():
             for letter, swap in options + ([("", DROPPED)] if sign == last else []):
@@ -88,9 +91,17 @@ def restore(word: str, model: np.ndarray) -> str:
                 else:
                     to, total = (a, b, sign), cost + swap
                 if to not in reached or total > reached[to][0]:
-                    reached[to] = (total, text + letter)
+                    reached[to] = (total, (text, letter))
+                if spread and letter and b:
+                    to, total = (0, c, sign), cost + swap + model[a, b, 0] + model[b, 0, c]
+                    if to not in reached or total > reached[to][0]:
+                        reached[to] = (total, (text, " " + letter))
         paths = reached
-    return max(((cost + model[a, b, 0], text) for (a, b, _), (cost, text) in paths.items()), default=(0.0, ""))[1]
+    way, letters = max(((cost + model[a, b, 0], text) for (a, b, _), (cost, text) in paths.items()), key=lambda x: x[0])[1], []
+    while way:
+        way, letter = way
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def readings(word: str, model: np.ndarray) -> str:
@@ -105,14 +116,15 @@ def readings(word: str, model: np.ndarray) -> str:
     return restore(bare, model)
 
 
-def spread_words(text: str) -> list[str]:
-    """Words written with a space after each letter, put together."""
-    return [spread.replace(" ", "") for spread in SPREAD.findall(text)]
+def spread_words(text: str, model: np.ndarray) -> list[str]:
+    """Words written with white space after each letter, put together and told apart."""
+    runs = ("".join(run.split()) for run in SPREAD.findall(text))
+    return [word for run in runs if any(map(str.isalpha, run)) for word in restore(run, model, spread=True).split()]
 
 
 def _words(text: str, model: np.ndarray, known: dict[str, str]) -> list[str]:
     out = []
-    for word in [*text.split(), *spread_words(text)]:
+    for word in [*text.split(), *spread_words(text, model)]:
         read = known.get(word)
         if read is None:
             if len(known) > REMEMBERED:
@@ -231,7 +243,7 @@ def score(docs: DataFrame, labels: DataFrame, learn: Column | None = None, key:
             best = []
             for t in batch.column(1):
                 t = (t.as_py() or "").lower()
-                best.append(strongest({*t.split(), *spread_words(t)}))
+                best.append(strongest({*t.split(), *spread_words(t, model)}))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([w for w, _ in best], pa.float64()), pa.array([r if w else None for w, r in best], pa.string())],
                 ["key", "score", "evidence"])

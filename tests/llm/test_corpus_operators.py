@@ -235,6 +235,20 @@ def test_toxicity_on_held_out_texts_and_in_disguise(spark):
     assert {x.score for x in toxicity.score(documents(spark, rows), labels.limit(0)).collect()} == {0.0}
 
 
+def letters_of(text):
+    counts = np.full((27, 27, 27), 0.1)
+    places = toxicity._places(text)
+    np.add.at(counts, (places[:-2], places[1:-1], places[2:]), 1)
+    return np.log(counts / counts.sum(axis=2, keepdims=True))
+
+
+def test_spread_letters_are_read_as_several_words():
+    model = letters_of(" ".join(["you are a grumbold and he is a fine one"] * 50))  # an invented insult
+    for text in ("what a g r u m b o l d", "what  a  g  r  u  m  b  o  l  d", "y o u g r u m b o l d", "so g\tr\nu m b o l d"):
+        assert "grumbold" in toxicity.spread_words(text, model)
+    assert toxicity.spread_words("1 2 3 4 5", model) == []
+
+
 def test_pipeline_applies_its_decisions(spark, tmp_path):
     import corpus_pipeline as pipeline
     r = random.Random(6)
