@@ -40,7 +40,8 @@ SWAPPED, DROPPED = -1.0, -0.5  # natural log cost of reading a sign as a letter,
 LETTERS = " abcdefghijklmnopqrstuvwxyz"
 #: Four or more single characters in a row, set apart by white space: words spread out.
 SPREAD = re.compile(r"(?<!\S)(?:\S\s+){3,}\S(?!\S)")
-REPEATED = re.compile(r"(.)\1\1")
+DOUBLED = re.compile(r"(.)\1")
+REPEATED = re.compile(r"(.)\1{2,}")
 EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in "@$!|+(") + "¡¿«»“”„‘’…"
 
 
@@ -107,12 +108,12 @@ def restore(word: str, model: np.ndarray, spread: bool = False) -> str:
 def readings(word: str, model: np.ndarray) -> str:
     """A word as it is compared with the stems: bare of punctuation and, if suspicious, restored."""
     bare = word.strip(EDGES)
-    if bare.isalpha() and not REPEATED.search(bare):
+    if bare.isalpha() and not DOUBLED.search(bare):
         return bare
-    bare = bare.rstrip("!|+(")
-    letters = sum(c.isalpha() for c in bare)
-    if bare.isalpha() and not REPEATED.search(bare) or 2 * letters < len(bare) or len(bare) > 40:
-        return bare  # mostly digits and signs, or longer than any word: nothing to restore
+    bare = REPEATED.sub(r"\1\1", bare.rstrip("!|+("))
+    letters, swapped = sum(c.isalpha() for c in bare), sum(c in STANDS_FOR for c in bare)
+    if bare.isalpha() and not DOUBLED.search(bare) or not letters or letters + swapped < len(bare) and 2 * letters < len(bare) or len(bare) > 40:
+        return bare  # no letters, mostly signs that stand for none, or longer than any word: nothing to restore
     return restore(bare, model)
 
 

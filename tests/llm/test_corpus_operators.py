@@ -249,6 +249,13 @@ def test_spread_letters_are_read_as_several_words():
     assert toxicity.spread_words("1 2 3 4 5", model) == []
 
 
+def test_heavily_disguised_words_are_restored():
+    model = letters_of(" ".join(["he is a silotag and all of it will be well"] * 50))  # an invented insult
+    for word in ("5110t4g", "sil" + "o" * 60 + "tag", "sillotag", "$1l0749"):
+        assert toxicity.readings(word, model) == "silotag"
+    assert [toxicity.readings(w, model) for w in ("well", "all", "2024", "10")] == ["well", "all", "2024", "10"]
+
+
 def test_pipeline_applies_its_decisions(spark, tmp_path):
     import corpus_pipeline as pipeline
     r = random.Random(6)
