@@ -21,14 +21,17 @@ from .text import body
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds with their pattern, the group whose length counts, and its least length.
 KNOWN_FORMS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]{24,}", 0, 24)]
-#: Strings that may be keys: at least one digit and one letter, no spaces.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+#: Strings that may be keys: letters with digits or in both cases, no spaces.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?:(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])|(?=[A-Z+/_=-]*[a-z])(?=[a-z+/_=-]*[A-Z]))"
+             r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 #: Bits per letter that a window of 20 must reach, by the narrowest class that holds the candidate.
-THRESHOLDS = [("^[0-9a-fA-F]+$", 3.0), ("^[A-Za-z0-9]+$", 3.7), ("", 3.9)]
-#: Long strings that are no secrets: UUIDs, placeholders, and paths of plain words.
+#: Of random strings of 20 letters in one case and digits, 1 to 2% stay below 3.4; of letters in both cases, 2% below 3.6.
+THRESHOLDS = [("^[0-9a-fA-F]+$", 3.0), ("^([a-z0-9]+|[A-Z0-9]+)$", 3.4), ("^[A-Za-z]+$", 3.6), ("^[A-Za-z0-9]+$", 3.7), ("", 3.9)]
+#: Long strings that are no secrets: UUIDs, placeholders, paths of plain words, and words joined by capitals.
 ALLOWED = [r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example|sample|dummy|placeholder|xxxx",
-           r"^/?([a-z]+[0-9]{0,4}[/_-])+[a-z]*[0-9]{0,4}$"]
+           r"^/?([a-z]+[0-9]{0,4}[/_-])+[a-z]*[0-9]{0,4}$",
+           r"^[+/_=-]*+(([A-Z]?+[a-z]{2,}+|[A-Z][a-z](?![A-Za-z]))[+/_=-]*+)++$"]
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 

@@ -187,6 +187,17 @@ def test_secrets(spark):
     assert {r.doc_id: r.t for r in marked}[4] == "é [secret] é"
 
 
+def test_random_keys_of_every_alphabet_are_found(spark):
+    r = random.Random(11)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = [lower + digits, lower.upper() + "234567", lower + lower.upper()]
+    keys = ["".join(r.choices(a, k=24)) for a in alphabets for _ in range(200)]  # made up for the test
+    names = ["AbstractFactoryBeanProvider", "Some/Longer/Path-Of-Words", "Internationalizations"]
+    found = {x.doc_id: len(x.spans) for x in secrets.scan(documents(spark, ["see " + k + " there" for k in keys + names])).collect()}
+    assert all(sum(found[i] for i in range(at, at + 200)) >= 194 for at in (0, 200, 400))
+    assert not any(found[i] for i in range(600, 603))
+
+
 def test_window_entropy_equals_a_recount(spark):
     r = random.Random(5)
     strings = ["".join(r.choices("abcdefgh0123", k=n)) for n in (20, 21, 45)]
