@@ -191,10 +191,13 @@ def learn_stems(texts: list[str], toxic: list[bool], model: np.ndarray) -> dict[
 
 def fit(docs: DataFrame, labels: DataFrame, model: np.ndarray, key: str = "doc_id", text: str = "text",
         label: str = "toxic", labelled_rows: int = LABELLED_ROWS) -> dict[str, float]:
-    """Stem weights from at most ``labelled_rows`` labelled texts, chosen by a hash of their key."""
+    """Stem weights from at most ``labelled_rows`` labelled texts, chosen by a hash of their key.
+
+    Of texts that share a key, the first in order is learned from.
+    """
     chosen = (labels.where(F.col(label).isNotNull()).select(labels[key].alias("key"), (F.col(label) == 1).alias("toxic")).distinct()
               .orderBy(F.xxhash64("key"), "key").limit(labelled_rows))
-    sample = docs.select(docs[key].alias("key"), docs[text].alias("text")).join(F.broadcast(chosen), "key").select("text", "toxic")
+    sample = docs.select(docs[key].alias("key"), docs[text].alias("text")).join(F.broadcast(chosen), "key").groupBy("key", "toxic").agg(F.min("text").alias("text")).select("text", "toxic")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, toxic = [], []

@@ -267,6 +267,13 @@ def test_heavily_disguised_words_are_restored():
     assert [toxicity.readings(w, model) for w in ("well", "all", "2024", "10")] == ["well", "all", "2024", "10"]
 
 
+def test_a_repeated_key_is_learned_from_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 3, "the of and") for i in range(300)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id bigint, toxic int")
+    monkeypatch.setattr(toxicity, "learn_stems", lambda texts, toxic, model: {"texts": float(len(texts))})
+    assert toxicity.fit(docs, labels, np.zeros((27, 27, 27))) == {"texts": 2.0}
+
+
 def test_pipeline_applies_its_decisions(spark, tmp_path):
     import corpus_pipeline as pipeline
     r = random.Random(6)
