@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a folder.
 
 Each function takes a session and the folder of the Parquet tables (``documents``,
-``labels``, ``embeddings``) and returns one row per document or search result.
+``labels``, ``embeddings``, ``benchmark``) and returns one row per document or search result.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, kdtree, mixing, ppm, quality, secrets, sharding, simhash, toxicity
+from . import (bpe, collocations, kdtree, lexical, mixing, packing, ppm, quality, secrets, sharding, simhash,
+               toxicity)
 from .text import fold
 
 
@@ -92,3 +93,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score(docs, labels, learn=fold("doc_id", 3) != 1)
     return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that share the most telling words with each benchmark item."""
+    index = lexical.build_index(_table(spark, folder, "documents"))
+    return lexical.search(index, _table(spark, folder, "benchmark"), k=50)
+
+
+def phrases_of_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand closest-knit phrases of every language."""
+    return collocations.mine(_table(spark, folder, "documents"), top=2000, least=30)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 1024 tokens."""
+    examples = packing.tokenize(_table(spark, folder, "documents"), tokenizer_file(), end_id=0)
+    packed = packing.pack(examples, max_tokens=1024, max_segments=64, max_trained=1024)
+    return packed.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         F.col("n_tokens").alias("doc_tokens"), "sequence_id", "offset")
