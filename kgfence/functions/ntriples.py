@@ -22,13 +22,14 @@ _LIT_CHARS = r"[^\"\\\n\r]"
 LITERAL_BODY = f"{_LIT_CHARS}*+(?:{_ESC}{_LIT_CHARS}*+)*+"
 BNODE = r"_:[\p{L}\p{N}_](?:[\p{L}\p{N}_.\-]*[\p{L}\p{N}_\-])?"
 LANG = r"[a-zA-Z]+(?:-[a-zA-Z0-9]+)*"
-LITERAL = f"\"{LITERAL_BODY}\"(?:\\^\\^<{IRI_BODY}>|@{LANG})?"
 
-# Groups: 1 subject term, 2 predicate IRI body, 3 object term.
+# Groups: 1 subject term, 2 predicate IRI body, 3 object IRI or blank node, 4 quoted literal, 5 its datatype or tag.
 LINE = (
     rf"^[ \t]*(<{IRI_BODY}>|{BNODE})[ \t]+<({IRI_BODY})>[ \t]+"
-    rf"(<{IRI_BODY}>|{BNODE}|{LITERAL})[ \t]*\.[ \t\r]*\z"
+    rf"(?:(<{IRI_BODY}>|{BNODE})|(\"{LITERAL_BODY}\")(\^\^<{IRI_BODY}>|@{LANG})?)[ \t]*\.[ \t\r]*\z"
 )
+# Characters that an exported IRI holds only as escapes.
+IRI_ESCAPED = r"[<>\"{}|^`\\\x00-\x20]"
 BLANK = r"^\s*\z"
 COMMENT = r"^\s*#"
 
@@ -40,11 +41,20 @@ _PIECES = r"(?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|\\.|[^\\]+"
 _ECHAR = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
 
 
-def line_class(line: str | Column) -> Column:
-    """'blank', 'comment', 'triple' or 'malformed'."""
+def line_terms(line: str | Column) -> Column:
+    """[subject, predicate, object, datatype or tag] of a triple line, as written; one element for other lines.
+
+    The line is matched once.  Its groups come back separated by line breaks, which no line holds.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    return (F.when(c.rlike(BLANK), "blank").when(c.rlike(COMMENT), "comment")
-            .when(c.rlike(LINE), "triple").otherwise("malformed"))
+    return F.split(F.regexp_replace(c, LINE, "$1\n$2\n$3$4\n$5"), "\n", -1)
+
+
+def line_class(line: str | Column, terms: str | Column) -> Column:
+    """'blank', 'comment', 'triple' or 'malformed', from a line and its :func:`line_terms`."""
+    c = F.col(line) if isinstance(line, str) else line
+    return (F.when(F.size(terms) > 1, "triple").when(c.rlike(BLANK), "blank").when(c.rlike(COMMENT), "comment")
+            .otherwise("malformed"))
 
 
 def unescape(text: Column) -> Column:
@@ -77,3 +87,10 @@ def escape_literal(text: Column) -> Column:
     for raw, esc in (('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
         out = F.replace(out, F.lit(raw), F.lit(esc))
     return out
+
+
+def escape_iri(text: Column) -> Column:
+    """An IRI with the characters that may not stand between brackets written as \\uXXXX."""
+    escaped = F.transform(F.split(text, ""), lambda ch: F.when(
+        ch.rlike(IRI_ESCAPED), F.concat(F.lit("\\u"), F.lpad(F.hex(F.ascii(ch)), 4, "0"))).otherwise(ch))
+    return F.when(text.rlike(IRI_ESCAPED), F.array_join(escaped, "")).otherwise(text)

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import argparse
 import sys
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
+from ..operators.ranking import materialize, temporary_stages
 from ..operators.triples import clean_triples, triple_quarantine
 from ..sources import ntriples as NT
 from .pipeline import OutlierJob
@@ -25,28 +27,37 @@ JOB_STRATEGIES = ("exact", "hashing", "vocabulary")
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Dump lines from a Parquet table of (dump, line_no, line) or from raw N-Triples text files."""
+    """Dump lines from a Parquet table of (dump, line_no, line) or from raw N-Triples text files.
+
+    Lines of text files are numbered by :func:`ingest_ntriples`.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return NT.read_lines_table(spark, path)
-    return NT.read_text_lines(spark, path)
+    return NT.read_placed_lines(spark, path)
 
 
 def ingest_ntriples(lines: DataFrame, table_path: str | None = None,
                     quarantine_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse lines into (triples, rejects); write each when a path is given.
 
-    Triples keep their dump and line number, so a row can be traced to its source
-    line and a rerun produces the same rows.
+    The lines are read and matched once.  The result is stored, numbered where it comes from
+    text files, and split into the two tables; it is removed once both are written.  Triples
+    keep their dump and line number, so a row can be traced to its source line and a rerun
+    produces the same rows.
     """
-    triples = NT.parse_lines(lines)
-    rejects = NT.ntriples_rejects(lines)
     spark = lines.sparkSession
-    if table_path:
-        triples.write.mode("overwrite").parquet(table_path)
-        triples = spark.read.parquet(table_path)
-    if quarantine_path:
-        rejects.write.mode("overwrite").parquet(quarantine_path)
-        rejects = spark.read.parquet(quarantine_path)
+    with temporary_stages(spark) if table_path and quarantine_path else nullcontext():
+        split = materialize(NT.split_lines(lines), "split_lines")
+        if "line_no" not in split.columns:
+            split = NT.number_lines(split)
+        triples = NT.triples_of(split).select("dump", "line_no", *NT.TRIPLE_COLUMNS)
+        rejects = NT.rejects_of(split).select(*NT.LINE_COLUMNS)
+        if table_path:
+            triples.write.mode("overwrite").parquet(table_path)
+            triples = spark.read.parquet(table_path)
+        if quarantine_path:
+            rejects.write.mode("overwrite").parquet(quarantine_path)
+            rejects = spark.read.parquet(quarantine_path)
     return triples, rejects
 
 

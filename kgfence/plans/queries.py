@@ -460,9 +460,10 @@ def dump_ingest_report(spark, folder):
 
 
 def write_ntriples(spark, folder):
-    """Export the triple table as N-Triples text and return the lines as written."""
-    path = scratch_path(spark, "ntriples")
-    NT.write_lines(NT.to_ntriples(read_triples(spark, folder)), path)
+    """Export the triple table as N-Triples text, store rows that no line can hold apart, and return the lines."""
+    path, triples = scratch_path(spark, "ntriples"), read_triples(spark, folder)
+    materialize(NT.unwritable_triples(triples), "unwritable_triples")
+    NT.write_lines(NT.to_ntriples(triples), path)
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from kgfence.plans.ingest import ingest_ntriples
 from kgfence.sources import ntriples as NT
 
 # Made-up dump lines covering comments, blanks, escapes, bad lines and a blank node.
@@ -56,13 +57,36 @@ def test_export_reads_back_to_the_same_triples(spark):
     assert sorted(back.collect()) == sorted(triples.distinct().collect())
 
 
+def test_rows_that_no_line_can_hold_are_set_aside(spark):
+    area, alpha = "http://kg.example.org/ontology/area", "http://kg.example.org/resource/A"
+    rows = [(alpha, area, "5", " Literal", "http://t", "en"), (alpha, area, "http://x", "URI", None, "en"), ("_:b.", area, "1", "literal", None, None),
+            (alpha, area, "5", "weird", None, None), (alpha, area, "5", "literal", None, "e n"), (None, area, "5", "literal", None, None),
+            (alpha, area, "no label", "bnode", None, None), (alpha + " {}|^`\\<>\"\x01", area, "x", "literal", None, None)]
+    triples = spark.createDataFrame(rows, "subject string, predicate string, object string, object_kind string, datatype string, lang string")
+    lines = sorted(r.line for r in NT.to_ntriples(triples).collect())
+    assert lines == sorted([f'<{alpha}> <{area}> "5"^^<http://t> .', f"<{alpha}> <{area}> <http://x> .",
+                            f'<{alpha}\\u0020\\u007B\\u007D\\u007C\\u005E\\u0060\\u005C\\u003C\\u003E\\u0022\\u0001> <{area}> "x" .'])
+    assert sorted(r.object for r in NT.unwritable_triples(triples).collect()) == ["1", "5", "5", "5", "no label"]
+    back = NT.parse_lines(spark.createDataFrame([("d", 1, line) for line in lines], NT.LINE_SCHEMA))
+    assert (alpha + " {}|^`\\<>\"\x01", "x") in {(r.subject, r.object) for r in back.collect()}
+
+
 def test_text_files_get_line_numbers(spark, tmp_path):
-    (tmp_path / "a.nt").write_text("\n".join(LINES[:5]) + "\n")
-    (tmp_path / "b.nt").write_text("\n".join(LINES[5:]) + "\n")
-    got = NT.read_text_lines(spark, str(tmp_path)).collect()
-    by_file = {}
-    for r in got:
-        by_file.setdefault(r.dump, {})[r.line_no] = r.line
-    assert by_file["a.nt"] == {i + 1: s for i, s in enumerate(LINES[:5])}
-    # The text reader treats "\r\n" as one line break, so a trailing "\r" is not kept.
-    assert by_file["b.nt"] == {i + 1: s.removesuffix("\r") for i, s in enumerate(LINES[5:])}
+    """Also where a file is read in many splits, lies twice under one name, or holds bare carriage returns."""
+    texts = {"a.nt": LINES[:5], "b.nt": LINES[5:], "more/a.nt": ["# a\rb", *LINES * 40]}
+    (tmp_path / "more").mkdir()
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes(("\n".join(lines) + "\n").encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        paths = [str(tmp_path), str(tmp_path / "more")]
+        assert spark.read.text(paths).rdd.getNumPartitions() > 10
+        for path, names in zip(paths, (["a.nt", "b.nt"], ["more/a.nt"])):
+            got = sorted((r.dump, r.line_no, r.line) for r in NT.read_text_lines(spark, path).collect())
+            assert got == sorted((n.removeprefix("more/"), i + 1, s) for n in names for i, s in enumerate(texts[n]))
+        triples, rejects = ingest_ntriples(NT.read_placed_lines(spark, paths[1]), str(tmp_path / "triples"), str(tmp_path / "rejects"))
+        table = spark.createDataFrame([("a.nt", i + 1, s) for i, s in enumerate(texts["more/a.nt"])], NT.LINE_SCHEMA)
+        assert sorted(triples.collect()) == sorted(NT.parse_lines(table).collect())
+        assert sorted(rejects.collect()) == sorted(NT.ntriples_rejects(table).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
