@@ -46,11 +46,6 @@ FENCE_K = 1.5
 # Feature hashing width (2^20 buckets) and the MinHash family.
 NUM_FEATURES = 1 << 20
 MINHASH_PRIME = 2038074743
-# (a, b) coefficients of the three MinHash tables, as Spark ML's MinHashLSH draws them with seed 42.
-MINHASH_COEFFICIENTS = (
-    (1562431131, 117392763),
-    (1467211249, 102948884),
-    (662969971, 2023087525),
-)
+MINHASH_TABLES = 3
 
 STRATEGIES = ("exact", "hashing", "vocabulary", "lossless")

@@ -142,8 +142,26 @@ def profile_buckets(profiles: DataFrame, num_features: int = config.NUM_FEATURES
     )
 
 
-def minhash(profile_sets: DataFrame, coefficients=config.MINHASH_COEFFICIENTS,
-            prime: int = config.MINHASH_PRIME) -> DataFrame:
+def minhash_coefficients(tables: int, seed: int = 42, prime: int = config.MINHASH_PRIME) -> list[tuple[int, int]]:
+    """(a, b) of each hash table, as Spark ML's MinHashLSH draws them: 1 <= a < prime and 0 <= b < prime - 1.
+
+    The draws are those of a 48-bit linear congruential generator, cut to 31 bits.  The
+    tables for a smaller number are the first ones of a larger number.
+    """
+    multiplier, mask = 0x5DEECE66D, (1 << 48) - 1
+    state = (seed ^ multiplier) & mask
+
+    def draw() -> int:
+        nonlocal state
+        while True:
+            state = (state * multiplier + 11) & mask
+            if state >> 17 < prime - 1:
+                return state >> 17
+
+    return [(1 + draw(), draw()) for _ in range(tables)]
+
+
+def minhash(profile_sets: DataFrame, tables: int = config.MINHASH_TABLES, prime: int = config.MINHASH_PRIME) -> DataFrame:
     """MinHash signature h_k = min over indices i of ((1 + i) a_k + b_k) mod prime.
 
     Takes (profile, indices) and returns (profile, h0, h1, ...).  This is the hash
@@ -153,6 +171,6 @@ def minhash(profile_sets: DataFrame, coefficients=config.MINHASH_COEFFICIENTS,
     ex = profile_sets.select("profile", F.explode("indices").alias("i"))
     hs = [
         F.min(F.pmod((F.col("i").cast("bigint") + 1) * F.lit(a) + F.lit(b), F.lit(prime))).alias(f"h{k}")
-        for k, (a, b) in enumerate(coefficients)
+        for k, (a, b) in enumerate(minhash_coefficients(tables, prime=prime))
     ]
     return ex.groupBy("profile").agg(*hs)

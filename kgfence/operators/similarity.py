@@ -171,36 +171,49 @@ def distance_profile_pairs(sets: DataFrame, set_col: str = "features",
     return _distance_pairs(cands, sets, set_col, max_distance)
 
 
+def _bucket_blocks(rows: DataFrame, block_size: int) -> DataFrame:
+    """``rows`` with ``_blocks``, how many blocks their bucket (``k``, ``h``) is cut into, and their own ``_block``."""
+    crowded = rows.groupBy("k", "h").agg(F.ceil(F.count("*") / block_size).cast("int").alias("_blocks")).where("_blocks > 1")
+    blocks = F.coalesce("_blocks", F.lit(1))
+    return rows.join(crowded, ["k", "h"], "left").withColumn("_blocks", blocks).withColumn(
+        "_block", F.pmod(F.xxhash64("profile"), blocks).cast("int"))
+
+
 def lsh_profile_pairs(sets: DataFrame, signatures: DataFrame, set_col: str = "indices",
-                      max_distance: float = config.MAX_DISTANCE) -> DataFrame:
+                      max_distance: float = config.MAX_DISTANCE, block_size: int = 2000) -> DataFrame:
     """Profile pairs that agree on some MinHash value and lie within ``max_distance``.
 
-    ``signatures`` has (profile, h0, h1, ...).  Equal sets always agree, so
-    self-pairs are among the results.  Each signature row carries its set, so a
-    candidate is scored as soon as it is found; a pair whose sizes already rule out
-    the cut-off (Jaccard similarity is at most the ratio of the smaller size to the
-    larger) is dropped in the join, before any score is computed.
+    ``signatures`` has (profile, h0, h1, ...).  Returns (p1, p2, distance, table) in both
+    directions, where ``table`` is the first hash table in which the two agree.  Equal sets
+    always agree, so self-pairs are among the results.
+
+    The profiles that share a value form a bucket.  One common token can put every profile
+    into a single bucket, so a bucket is cut into blocks of about ``block_size`` profiles and
+    every two blocks meet under a key of their own: no task compares more than
+    ``block_size`` squared pairs for one key.  Each signature row carries its set, so a
+    candidate is scored as soon as it is found; a pair whose sizes already rule out the
+    cut-off (Jaccard similarity is at most the ratio of the smaller size to the larger) is
+    dropped in the join, before any score is computed.
     """
     hcols = [c for c in signatures.columns if c.startswith("h") and c[1:].isdigit()]
     keyed = signatures.join(sets.select("profile", F.col(set_col).alias("_s")), "profile")
-    stacked = keyed.select(
-        "profile", "_s", F.explode(F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).alias("h"))
-                                             for i, c in enumerate(hcols)])).alias("_kh"))
-    stacked = stacked.select("profile", "_s", F.size("_s").alias("_len"),
-                             F.col("_kh.k").alias("k"), F.col("_kh.h").alias("h"))
-    a = stacked.select(F.col("profile").alias("p1"), F.col("_s").alias("_s1"), F.col("_len").alias("l1"), "k", "h")
-    b = stacked.select(F.col("profile").alias("p2"), F.col("_s").alias("_s2"), F.col("_len").alias("l2"), "k", "h")
+    values = F.explode(F.array(*[F.struct(F.lit(int(c[1:])).alias("k"), F.col(c).alias("h")) for c in hcols]))
+    rows = _bucket_blocks(keyed.select("profile", "_s", values.alias("_kh")).select("profile", "_s", "_kh.k", "_kh.h"), block_size)
+    a = rows.select(F.col("profile").alias("p1"), F.col("_s").alias("_s1"), F.size("_s").alias("l1"), "k", "h",
+                    F.col("_block").alias("_low"), F.explode(F.sequence("_block", F.col("_blocks") - 1)).alias("_high"))
+    b = rows.select(F.col("profile").alias("p2"), F.col("_s").alias("_s2"), F.size("_s").alias("l2"), "k", "h",
+                    F.explode(F.sequence(F.lit(0), "_block")).alias("_low"), F.col("_block").alias("_high"))
+    once = (F.col("_low") < F.col("_high")) | (F.col("p1") <= F.col("p2"))
     least = F.lit(1.0 - float(max_distance))
     size_ok = ((F.col("l2") >= F.col("l1") * least - F.lit(_EPS)) & (F.col("l2") * least <= F.col("l1") + F.lit(_EPS)))
-    scored = a.join(b, ["k", "h"]).where(size_ok).select(
-        "p1", "p2", (F.lit(1.0) - jaccard(F.col("_s1"), F.col("_s2"))).alias("distance"))
-    return scored.where(F.col("distance") < F.lit(float(max_distance))).distinct()
-
-
-def lsh_similarity_join(sets: DataFrame, signatures: DataFrame, set_col: str = "indices",
-                        max_distance: float = config.MAX_DISTANCE) -> DataFrame:
-    """The MinHash similarity self-join; see :func:`lsh_profile_pairs`."""
-    return lsh_profile_pairs(sets, signatures, set_col, max_distance)
+    scored = a.join(b, ["k", "h", "_low", "_high"]).where(once & size_ok).select(
+        "k", F.least("p1", "p2").alias("p1"), F.greatest("p1", "p2").alias("p2"),
+        (F.lit(1.0) - jaccard(F.col("_s1"), F.col("_s2"))).alias("distance"))
+    pairs = (scored.where(F.col("distance") < F.lit(float(max_distance)))
+             .groupBy("p1", "p2", "distance").agg(F.min("k").alias("table")))
+    there, back = F.struct("p1", "p2"), F.struct(F.col("p2").alias("p1"), F.col("p1").alias("p2"))
+    both = F.explode(F.when(F.col("p1") == F.col("p2"), F.array(there)).otherwise(F.array(there, back)))
+    return pairs.select(both.alias("_p"), "distance", "table").select("_p.p1", "_p.p2", "distance", "table")
 
 
 def clean_pairs(pairs: DataFrame, left: str = "id1", right: str = "id2") -> DataFrame:

@@ -8,7 +8,7 @@ pushes the equality and IN predicates down to the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
@@ -65,11 +65,16 @@ def _identity(col: str, identity: str):
     raise ValueError(f"identity must be 'local' or 'iri', not {identity!r}")
 
 
+def carries_number(numeric_datatypes=config.NUMERIC_DATATYPES, excluded=config.EXCLUDED_PREDICATES) -> Column:
+    """Whether a triple is a numeric measurement: all filters of the fact extraction as one condition."""
+    return ((F.col("object_kind") == "literal") & F.col("datatype").isin(list(numeric_datatypes))
+            & ~contains_any("predicate", excluded) & looks_numeric("object"))
+
+
 def numeric_triples(triples: DataFrame, numeric_datatypes=config.NUMERIC_DATATYPES,
                     excluded=config.EXCLUDED_PREDICATES) -> DataFrame:
     """Triples that carry a numeric measurement: all filters of the fact extraction, no projection."""
-    return exclude_predicates(numeric_datatype_triples(triples, numeric_datatypes), excluded).where(
-        looks_numeric("object"))
+    return triples.where(carries_number(numeric_datatypes, excluded))
 
 
 def subject_predicates(triples: DataFrame, **kw) -> DataFrame:

@@ -11,8 +11,8 @@ Strategies:
 
 * ``exact``      exact score > 0.6, equal hypernym sets score 1, self-pairs kept
 * ``lossless``   Jaccard distance < 0.45 between distinct subjects, found without loss
-* ``vocabulary`` three-table MinHash over vocabulary indices, then distance < 0.45
-* ``hashing``    three-table MinHash over 2^20 hashed buckets, then distance < 0.45
+* ``vocabulary`` MinHash over vocabulary indices, then distance < 0.45
+* ``hashing``    MinHash over 2^20 hashed buckets, then distance < 0.45
 """
 
 from __future__ import annotations
@@ -37,14 +37,14 @@ class OutlierJob:
     Parameters mirror the job's settings: ``strategy`` (see module docstring),
     ``identity`` ('local' merges IRIs by local name, 'iri' keeps full IRIs),
     ``strip_generic`` (remove the generic classes before similarity),
-    cut-offs, group size limit, fence multiplier and MinHash settings.
+    cut-offs, group size limit, fence multiplier, hashing width and number of MinHash tables.
     """
 
     def __init__(self, triples: DataFrame, strategy: str = "exact", identity: str = "local",
                  strip_generic: bool = False, min_similarity: float = config.MIN_SIMILARITY,
                  max_distance: float = config.MAX_DISTANCE, group_size_limit: int = config.GROUP_SIZE_LIMIT,
                  k: float = config.FENCE_K, num_features: int = config.NUM_FEATURES,
-                 minhash_coefficients=config.MINHASH_COEFFICIENTS, materialize_stages: bool = True):
+                 hash_tables: int = config.MINHASH_TABLES, materialize_stages: bool = True):
         if strategy not in config.STRATEGIES:
             raise ValueError(f"unknown strategy {strategy!r}; expected one of {config.STRATEGIES}")
         if identity not in ("local", "iri"):
@@ -58,13 +58,13 @@ class OutlierJob:
         self.limit = group_size_limit
         self.k = k
         self.num_features = num_features
-        self.coefficients = minhash_coefficients
+        self.hash_tables = hash_tables
         self._materialize = materialize_stages
 
     def with_strategy(self, strategy: str) -> OutlierJob:
         """The same job under another strategy; both share facts, features and profiles."""
         job = OutlierJob(self.triples, strategy, self.identity, self.strip_generic, self.min_similarity,
-                         self.max_distance, self.limit, self.k, self.num_features, self.coefficients,
+                         self.max_distance, self.limit, self.k, self.num_features, self.hash_tables,
                          self._materialize)
         job.facts, job.eligible_features, job.profiles = self.facts, self.eligible_features, self.profiles
         return job
@@ -113,7 +113,7 @@ class OutlierJob:
 
     @cached_property
     def signatures(self) -> DataFrame:
-        return FT.minhash(self.profile_sets, self.coefficients)
+        return FT.minhash(self.profile_sets, self.hash_tables)
 
     # --- similarity and cohorts ---------------------------------------------------------
     @property

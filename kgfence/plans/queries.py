@@ -29,7 +29,9 @@ from ..streaming import feeds as SF
 from . import changes as CH
 from . import history as H
 from . import ingest as I
+from . import screening as SC
 from .ontology import class_ancestors as _class_ancestors
+from .ontology import implied_types, with_types
 from .pipeline import OutlierJob
 from .tables import NT_LINES, ONTOLOGY_CLASSES, TRIPLE_CHANGES, read_table, read_triples, table_path
 
@@ -160,43 +162,48 @@ def lsh_similarity_join_hashing(spark, folder):
     return _job(spark, folder, "hashing").subject_pairs()
 
 
-def lsh_pair_recall(spark, folder):
-    """Share of lossless similar pairs that each MinHash join finds.
+def _table_recall(spark: SparkSession, folder: str, tables: tuple[int, ...]) -> DataFrame:
+    """Share of lossless similar pairs that each MinHash join finds with each number of hash tables.
 
-    Counted on profile pairs weighted by the subject pairs each stands for, with one
-    tagged aggregation per method: no subject pairs are built.
+    Counted on profile pairs weighted by the subject pairs each stands for, so no subject
+    pairs are built.  One join with the most tables serves all numbers: a pair is found
+    with n tables if the first table in which it agrees is among the first n.
     """
-    job = _job(spark, folder, "lossless")
-    truth = _weighted_pairs(job)
-    parts = [spark.createDataFrame([(m, None, None, 0, 0, 0) for m in ("vocabulary", "hashing")],
-                                   "method string, p1 string, p2 string, w bigint, t int, f int")]
+    job = OutlierJob(read_triples(spark, folder), "lossless", hash_tables=max(tables))
+    truth = _weighted_pairs(job, F.lit(True).alias("similar"), F.lit(None).cast("int").alias("table"))
+    parts = [spark.createDataFrame([(m, 0) for m in ("vocabulary", "hashing")], "method string, w bigint")]
     for method in ("vocabulary", "hashing"):
-        found = _weighted_pairs(job.with_strategy(method))
-        parts.append(truth.select(F.lit(method).alias("method"), "p1", "p2", "w", F.lit(1).alias("t"),
-                                  F.lit(0).alias("f")))
-        parts.append(found.select(F.lit(method).alias("method"), "p1", "p2", "w", F.lit(0).alias("t"),
-                                  F.lit(1).alias("f")))
-    tagged = parts[0]
-    for p in parts[1:]:
-        tagged = tagged.unionByName(p)
-    per_pair = tagged.groupBy("method", "p1", "p2").agg(F.max("w").alias("w"), F.max("t").alias("t"),
-                                                        F.max("f").alias("f"))
-    out = per_pair.groupBy("method").agg(
-        F.sum(F.col("w") * F.col("t")).cast("bigint").alias("lossless_pairs"),
-        F.sum(F.col("w") * F.col("f")).cast("bigint").alias("found_pairs"),
-        F.sum(F.col("w") * F.col("t") * F.col("f")).cast("bigint").alias("true_pairs"))
-    return out.withColumn("recall", F.when(F.col("lossless_pairs") == 0, F.lit(1.0))
-                          .otherwise(F.col("true_pairs") / F.col("lossless_pairs")))
-
-
-def _weighted_pairs(job: OutlierJob) -> DataFrame:
-    """Profile pairs weighted by the number of distinct-subject pairs they stand for."""
+        found = _weighted_pairs(job.with_strategy(method), F.lit(False).alias("similar"), "table")
+        parts.append(truth.unionByName(found).withColumn("method", F.lit(method)))
+    tagged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    per_pair = tagged.groupBy("method", "p1", "p2").agg(
+        F.max("w").alias("w"), F.coalesce(F.max("similar"), F.lit(False)).alias("similar"), F.min("table").alias("table"))
+    found = F.coalesce(F.col("table") < F.col("tables"), F.lit(False))
+    counted = per_pair.withColumn("tables", F.explode(F.array(*map(F.lit, tables)))).groupBy("method", "tables").agg(
+        *(F.coalesce(F.sum(F.when(seen, F.col("w"))), F.lit(0)).cast("bigint").alias(name) for name, seen in (
+            ("lossless_pairs", F.col("similar")), ("found_pairs", found), ("true_pairs", found & F.col("similar")))))
+    return counted.withColumn("recall", F.when(F.col("lossless_pairs") == 0, F.lit(1.0))
+                              .otherwise(F.col("true_pairs") / F.col("lossless_pairs")))
+
+
+def lsh_pair_recall(spark, folder):
+    """Share of lossless similar pairs that each MinHash join finds."""
+    return _table_recall(spark, folder, (config.MINHASH_TABLES,)).drop("tables")
+
+
+def minhash_table_recall(spark, folder, tables: tuple[int, ...] = (1, 3, 10, 30, 100)):
+    """The same share with more or fewer hash tables, to choose their number by."""
+    return _table_recall(spark, folder, tables)
+
+
+def _weighted_pairs(job: OutlierJob, *columns) -> DataFrame:
+    """Profile pairs with ``columns``, weighted by the number of distinct-subject pairs they stand for."""
     sizes = job.profiles.select("profile", "subjects")
-    p = (job.profile_pairs.select("p1", "p2")
+    p = (job.profile_pairs.select("p1", "p2", *columns)
          .join(sizes.select(F.col("profile").alias("p1"), F.col("subjects").alias("s1")), "p1")
          .join(sizes.select(F.col("profile").alias("p2"), F.col("subjects").alias("s2")), "p2"))
     w = F.when(F.col("p1") == F.col("p2"), F.col("s1") * (F.col("s1") - 1)).otherwise(F.col("s1") * F.col("s2"))
-    return p.select("p1", "p2", w.alias("w")).where(F.col("w") > 0)
+    return p.withColumn("w", w).where(F.col("w") > 0).drop("s1", "s2")
 
 
 def profile_pairs(spark, folder):
@@ -435,7 +442,12 @@ def approx_predicate_cardinality(spark, folder):
         F.approx_count_distinct(local_name("subject"), 0.02).cast("double").alias("subjects_approx"))
 
 
-
+def graph_without_outliers(spark, folder):
+    """The triple table without the rows behind flagged facts, which go to a review table with their fences."""
+    triples = read_triples(spark, folder)
+    clean, _ = SC.split_outliers(triples, OutlierJob(triples, "exact").outliers, scratch_path(spark, "clean_graph"),
+                                 scratch_path(spark, "outlier_triples"))
+    return clean
 
 
 # --- N-Triples in and out --------------------------------------------------------------
@@ -479,6 +491,13 @@ def detect_outliers_from_dump(spark, folder, strategy: str = "exact"):
                                        strategy, scratch_path(spark, "dump_rejects"))
 
 
+def screen_dump_against_graph(spark, folder):
+    """Judge the numeric facts of incoming dumps within the stored graph; malformed lines are stored apart."""
+    incoming, _ = I.ingest_ntriples(_lines(spark, folder), scratch_path(spark, "incoming_triples"),
+                                    scratch_path(spark, "incoming_rejects"))
+    return SC.screen_triples(read_triples(spark, folder), incoming.select(*NT.TRIPLE_COLUMNS))
+
+
 # --- edit feed ---------------------------------------------------------------------------
 
 def _changes(spark, folder):
@@ -516,6 +535,13 @@ def cohort_stability(spark, folder):
     return _cohort_stability(before, after)
 
 
+def flagged_fact_corrections(spark, folder):
+    """How well flagged facts foretell corrections: which scored facts the edit feed removed, per property."""
+    triples = read_triples(spark, folder)
+    graph = materialize(CH.apply_triple_changes(triples, _changes(spark, folder)), "graph_after_changes")
+    return SC.flag_corrections(triples, graph)
+
+
 def lsh_model_apply_new_subjects(spark, folder, max_distance: float = 0.45):
     """Match subjects first seen in the feed against the graph with the fitted vocabulary and MinHash."""
     triples = read_triples(spark, folder)
@@ -548,6 +574,14 @@ def class_ancestors(spark, folder):
     return _class_ancestors(read_table(spark, folder, ONTOLOGY_CLASSES))
 
 
+def infer_class_types(spark, folder):
+    """Classes that follow from the stated ones; the triples completed with them are stored as a table."""
+    triples = read_triples(spark, folder)
+    implied = materialize(implied_types(triples, read_table(spark, folder, ONTOLOGY_CLASSES)), "implied_types")
+    with_types(triples, implied).write.parquet(scratch_path(spark, "completed_triples"))
+    return implied
+
+
 # --- streaming -----------------------------------------------------------------------------
 
 def _stream_dirs(spark, name):

@@ -2,8 +2,11 @@
 
 import os
 
+from kgfence import config
+from kgfence.operators.features import minhash, minhash_coefficients
+from kgfence.operators.similarity import lsh_profile_pairs
 from kgfence.plans.pipeline import OutlierJob
-from kgfence.plans.queries import lsh_pair_recall
+from kgfence.plans.queries import lsh_pair_recall, minhash_table_recall
 from kgfence.plans.tables import read_triples
 
 
@@ -22,3 +25,31 @@ def test_weighted_counts_equal_subject_pair_counts(spark, data_dir):
         r = got[method]
         assert (r.lossless_pairs, r.found_pairs, r.true_pairs) == (len(truth), len(found), len(truth & found))
         assert abs(r.recall - (len(truth & found) / len(truth) if truth else 1.0)) < 1e-12
+
+
+def test_recall_grows_with_the_number_of_tables(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = minhash_table_recall(spark, folder, (1, 3, 40)).orderBy("method", "tables").collect()
+    three = {r.method: r for r in lsh_pair_recall(spark, folder).collect()}
+    assert [(r.method, r.tables) for r in rows] == [(m, t) for m in ("hashing", "vocabulary") for t in (1, 3, 40)]
+    for few, more in zip(rows, rows[1:]):
+        assert few.lossless_pairs == more.lossless_pairs
+        if few.method == more.method:
+            assert few.found_pairs <= more.found_pairs and few.true_pairs <= more.true_pairs
+        if few.tables == 3:
+            assert (few.found_pairs, few.true_pairs, few.recall) == three[few.method][2:]
+
+
+def test_a_token_that_all_share_is_compared_in_blocks(spark):
+    """The shared token hashes lowest in the first table, so one bucket holds every profile."""
+    (a, b), = minhash_coefficients(1)
+    shared = min(range(20_000), key=lambda i: ((1 + i) * a + b) % config.MINHASH_PRIME)
+    rows = [(f"p{i:03d}", sorted({shared, 1 + i % 7, 10 + i % 3, 20 + i % 11})) for i in range(150)]
+    sets = spark.createDataFrame(rows, "profile string, indices array<int>")
+    hashes = {r.profile: r[1:] for r in minhash(sets).collect()}
+    want = {(p, q, min(k for k in range(3) if hashes[p][k] == hashes[q][k])) for p, a in rows for q, b in rows
+            if any(x == y for x, y in zip(hashes[p], hashes[q])) and 1 - len({*a} & {*b}) / len({*a} | {*b}) < 0.45}
+    assert len({h[0] for h in hashes.values()}) == 1
+    for block_size in (10, 1000):
+        got = lsh_profile_pairs(sets, minhash(sets), block_size=block_size).collect()
+        assert sorted((r.p1, r.p2, r.table) for r in got) == sorted(want)
