@@ -89,7 +89,7 @@ def whole_copies(cells: DataFrame, max_copies: int) -> DataFrame:
     cells = materialize(cells.drop("_up_to"), "copies")
     while True:  # add or take away copies of the largest size that fits into what is missing
         missing = cells.groupBy("source_no").agg(
-            F.round(F.first("target") - F.sum(F.col("copies") * F.col("size"))).cast("bigint").alias("missing"))
+            (F.round(F.first("target")) - F.sum(F.col("copies") * F.col("size"))).cast("bigint").alias("missing"))
         room = F.when(F.col("missing") > 0, F.col("docs") * max_copies - F.col("copies")).otherwise(F.col("copies"))
         move = F.least(room, F.floor(F.abs("missing") / F.col("size")))
         best = (cells.join(missing, "source_no").withColumn("move", move).where("move > 0")

@@ -1,14 +1,19 @@
 """Quality rules whose cut-offs are chosen from labelled documents with a guarantee.
 
-Every text is measured: symbols, capitals and repeats, each as a share.  A rule rejects texts
-whose measure reaches a cut-off, and each stratum (a language, say) has its own cut-offs.
+Every text is measured: symbols, capitals and repeats, each as a share.  How odd a text is
+within its stratum (a language, say) is one number: the furthest that any of its measures lies
+above the stratum's median, in units of the measure's interquartile range.  No label has a part
+in it.  A stratum has one cut-off for this number, which moves the limits of all measures
+together, and texts that reach it are rejected.
 
 A cut-off is allowed if the labelled good documents show that it rejects at most ``risk`` of
-all good documents: with n of them in the stratum and k rejected, the chance of so few
-rejections at that risk, P(Binomial(n, risk) <= k), must not exceed the error level.  That
-level is divided by the number of measures and strata, so all guarantees hold together.
-Among the allowed cut-offs the rule takes the one that separates bad from good best, and the
-highest of equals.  A stratum with too few labels to prove anything gets no rule.
+all good documents, by whatever measure: with n of them in the stratum and k rejected, the
+chance of so few rejections at that risk, P(Binomial(n, risk) <= k), must not exceed the error
+level.  That level is divided by the number of strata, so all guarantees hold together.  As a
+lower cut-off rejects all that a higher one does, the cut-offs of a stratum need no further
+correction.  Among the allowed ones the rule takes the one that separates bad from good best,
+and the highest of equals.  A stratum with too few labels to prove anything gets no rule: with
+the default risk and error it takes 299 good documents for one stratum and 436 for each of four.
 """
 
 from __future__ import annotations
@@ -21,7 +26,8 @@ from pyspark.sql import functions as F
 from ..operators.ranking import materialize
 from .text import body, words
 
-GRID = 500  # cut-offs tried for a share between 0 and 1
+GRID = 500  # steps that a share between 0 and 1 is read in
+LEAST_RANGE = 10  # steps that count as a measure's interquartile range, at least
 MEASURES = ["symbols", "capitals", "repeats", "same_lines"]
 
 
@@ -78,40 +84,50 @@ def allowed_rejections(good: Column, risk: float, log_error: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1).cast("bigint"), most), start, step, lambda state: state["k"])
 
 
-def cutoffs(measured: DataFrame, risk: float = 0.01, error: float = 0.05) -> DataFrame:
-    """(``stratum``, ``measure``, ``cutoff``) from rows with ``stratum``, ``good`` and the measures.
+def rate(measured: DataFrame) -> DataFrame:
+    """``measured`` with each measure's distance above its stratum's median (``MEASURES`` with ``_odd``) and the furthest, ``odd``."""
+    def step(measure: str) -> Column:
+        return F.floor(F.col(measure) * GRID).cast("int")
+
+    usual = measured.groupBy("stratum").agg(*(F.percentile(step(m), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{m}_usual")
+                                              for m in MEASURES))  # a row for each stratum
+    rated = measured.join(usual, "stratum")
+    for m in MEASURES:
+        low, median, high = (F.col(f"{m}_usual")[i] for i in range(3))
+        rated = rated.withColumn(f"{m}_odd", (step(m) - median) / F.greatest(high - low, F.lit(LEAST_RANGE)))
+    return rated.drop(*(f"{m}_usual" for m in MEASURES)).withColumn("odd", F.greatest(*(f"{m}_odd" for m in MEASURES)))
+
+
+def cutoffs(rated: DataFrame, risk: float = 0.01, error: float = 0.05) -> DataFrame:
+    """(``stratum``, ``cutoff``) from rows with ``stratum``, ``odd`` and ``good``, for strata that can have a rule.
 
     ``good`` is true for documents to keep.  Rows without a label are left out.
     """
-    values = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), F.floor(F.col(m) * GRID).cast("int").alias("step")) for m in MEASURES)))
-    steps = (measured.where(F.col("good").isNotNull()).select("stratum", "good", values.alias("v")).groupBy("stratum", "v.measure", "v.step")
-             .agg(F.count(F.when(F.col("good"), 1)).alias("good"), F.count(F.when(~F.col("good"), 1)).alias("bad")))
-    steps = materialize(steps, "measure_steps")
-    tests = steps.select("stratum", "measure").distinct().count() or 1
-    rule = Window.partitionBy("stratum", "measure")
-    above = rule.orderBy(F.desc("step"))
-    totals = steps.groupBy("stratum", "measure").agg(F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"))
+    counts = (rated.where(F.col("good").isNotNull()).groupBy("stratum", "odd")
+              .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
+    counts = materialize(counts, "labelled_by_oddness")
+    tests = counts.select("stratum").distinct().count() or 1
+    above = Window.partitionBy("stratum").orderBy(F.desc("odd"))
+    totals = counts.groupBy("stratum").agg(F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"))
     totals = totals.withColumn("most", allowed_rejections(F.col("n_good"), risk, F.lit(math.log(error / tests))))
-    tried = (steps.select("*", F.sum("good").over(above).alias("good_out"), F.sum("bad").over(above).alias("bad_out"))
-             .join(totals, ["stratum", "measure"]).where("step > 0 and good_out <= most and bad_out > 0"))
+    tried = (counts.select("*", F.sum("good").over(above).alias("good_out"), F.sum("bad").over(above).alias("bad_out"))
+             .join(totals, "stratum").where("odd > 0 and good_out <= most and bad_out > 0"))
     gain = F.col("bad_out") / F.col("n_bad") - F.col("good_out") / F.col("n_good") / risk
-    return (tried.withColumn("gain", gain).where("gain > 0").groupBy("stratum", "measure")
-            .agg(F.max(F.struct("gain", "step"))["step"].alias("step")).select("stratum", "measure", (F.col("step") / GRID).alias("cutoff")))
+    return tried.withColumn("gain", gain).where("gain > 0").groupBy("stratum").agg(F.max(F.struct("gain", "odd"))["odd"].alias("cutoff"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.01, error: float = 0.05, key: str = "doc_id",
           text: str = "text", stratum: str = "lang", label: str = "quality") -> DataFrame:
-    """The counts of every text with ``rejected_by``, the measures whose rule rejects it.
+    """The counts of every text with ``rejected_by``, the measures that reject it, and ``ruled``.
 
-    ``labels`` has ``key`` and ``label`` (1 good, 0 bad) for some documents; a document's
-    label sets cut-offs only and never decides its own verdict.  A null stratum counts as an
-    empty one.  Repeated rows are judged alike, a row without a key like any other, and a
-    document with both labels counts as bad.
+    ``ruled`` is false where the stratum has no rule.  ``labels`` has ``key`` and ``label`` (1
+    good, 0 bad) for some documents; a document's label sets cut-offs only and never decides
+    its own verdict.  A null stratum counts as an empty one.  Repeated rows are judged alike, a
+    row without a key like any other, and a document with both labels counts as bad.
     """
-    measured = materialize(measure(docs, key, text, stratum), "measures")
+    rated = rate(materialize(measure(docs, key, text, stratum), "measures"))
     known = labels.groupBy(labels[key].alias(key)).agg(F.min(labels[label] == 1).alias("good")).where("good is not null")
-    limits = cutoffs(measured.join(known, key), risk, error)
-    limits = limits.groupBy("stratum").pivot("measure", MEASURES).agg(F.first("cutoff"))
-    limits = limits.select("stratum", *(F.col(m).alias(f"{m}_cutoff") for m in MEASURES))
-    out = F.array_compact(F.array(*(F.when(F.col(m) >= F.col(f"{m}_cutoff"), F.lit(m)) for m in MEASURES)))
-    return measured.join(limits, "stratum", "left").withColumn("rejected_by", out).drop("stratum", *(f"{m}_cutoff" for m in MEASURES))
+    judged = rated.join(cutoffs(rated.join(known, key), risk, error), "stratum", "left")
+    out = F.array_compact(F.array(*(F.when(F.col(f"{m}_odd") >= F.col("cutoff"), F.lit(m)) for m in MEASURES)))
+    return judged.withColumns({"rejected_by": out, "ruled": F.col("cutoff").isNotNull()}).drop(
+        "stratum", "cutoff", "odd", *(f"{m}_odd" for m in MEASURES))

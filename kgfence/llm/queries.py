@@ -73,7 +73,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        (~failed & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by")
+        (~failed & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by", "ruled")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

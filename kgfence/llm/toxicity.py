@@ -38,8 +38,12 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 SWAPPED, DROPPED = -1.0, -0.5  # natural log cost of reading a sign as a letter, and of dropping a repeat
 LETTERS = " abcdefghijklmnopqrstuvwxyz"
-#: Four or more single characters in a row, set apart by white space: words spread out.
-SPREAD = re.compile(r"(?<!\S)(?:\S\s+){3,}\S(?!\S)")
+#: Three or more single characters in a row, set apart by white space: words spread out.
+SPREAD = re.compile(r"(?<!\S)(?:\S\s+){2,}\S(?!\S)")
+LONGEST = 40  # letters of a word, at most; a longer string is several words written together
+JOINED = re.compile(r"\S{%d,}" % (LONGEST + 1))
+#: Signs between letters or digits that stand for no letter themselves.
+INNER = re.compile(r"(?<=[^\W_])[^\s\w@$!|+(]+(?=[^\W_])")
 DOUBLED = re.compile(r"(.)\1")
 REPEATED = re.compile(r"(.)\1{2,}")
 EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in "@$!|+(") + "¡¿«»“”„‘’…"
@@ -112,20 +116,22 @@ def readings(word: str, model: np.ndarray) -> str:
         return bare
     bare = REPEATED.sub(r"\1\1", bare.rstrip("!|+("))
     letters, swapped = sum(c.isalpha() for c in bare), sum(c in STANDS_FOR for c in bare)
-    if bare.isalpha() and not DOUBLED.search(bare) or not letters or letters + swapped < len(bare) and 2 * letters < len(bare) or len(bare) > 40:
-        return bare  # no letters, mostly signs that stand for none, or longer than any word: nothing to restore
+    if bare.isalpha() and not DOUBLED.search(bare) or not letters or letters + swapped < len(bare) and 2 * letters < len(bare) or len(bare) > LONGEST:
+        return bare  # no letters, mostly signs that stand for none, or several words: nothing to restore
     return restore(bare, model)
 
 
-def spread_words(text: str, model: np.ndarray) -> list[str]:
-    """Words written with white space after each letter, put together and told apart."""
-    runs = ("".join(run.split()) for run in SPREAD.findall(text))
-    return [word for run in runs if any(map(str.isalpha, run)) for word in restore(run, model, spread=True).split()]
+def hidden_words(text: str, model: np.ndarray) -> list[str]:
+    """Words that white space doesn't set apart: spread out, joined by signs, or written together."""
+    runs = ["".join(run.split()) for run in SPREAD.findall(text)]
+    runs += [REPEATED.sub(r"\1\1", run) for run in JOINED.findall(text)]
+    told_apart = [word for run in runs if any(map(str.isalpha, run)) for word in restore(run, model, spread=True).split()]
+    return told_apart + [word for run in text.split() if INNER.search(run) for word in INNER.sub(" ", run).split()]
 
 
 def _words(text: str, model: np.ndarray, known: dict[str, str]) -> list[str]:
     out = []
-    for word in [*text.split(), *spread_words(text, model)]:
+    for word in [*text.split(), *hidden_words(text, model)]:
         read = known.get(word)
         if read is None:
             if len(known) > REMEMBERED:
@@ -247,7 +253,7 @@ def score(docs: DataFrame, labels: DataFrame, learn: Column | None = None, key:
             best = []
             for t in batch.column(1):
                 t = (t.as_py() or "").lower()
-                best.append(strongest({*t.split(), *spread_words(t, model)}))
+                best.append(strongest({*t.split(), *hidden_words(t, model)}))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([w for w, _ in best], pa.float64()), pa.array([r if w else None for w, r in best], pa.string())],
                 ["key", "score", "evidence"])

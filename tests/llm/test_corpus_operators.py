@@ -232,6 +232,19 @@ def test_quality_cutoffs_keep_their_guarantee(spark, docs, texts):
     assert sorted(x.n_words for x in quality.judge(odd, labels).collect()) == [1, 2, 2]
 
 
+def test_false_rejections_stay_within_the_risk(spark):
+    """Good texts are evenly odd between 0 and 1, so a cut-off c rejects a share of 1 - c of them."""
+    r = random.Random(3)
+    strata, chance, risk = 150, 0.1, 0.02
+    rows = [(str(s), r.random(), True) for s in range(strata) for _ in range(300)]
+    rows += [(str(s), 0.9 + r.random() / 5, False) for s in range(strata) for _ in range(60)]
+    found = quality.cutoffs(spark.createDataFrame(rows, "stratum string, odd double, good boolean"), risk, chance * strata).collect()
+    assert len(found) > strata / 2
+    assert sum(1 - x.cutoff > risk for x in found) <= 1.5 * chance * strata
+    few = spark.createDataFrame([r for r in rows if r[0] == "1"][:100], "stratum string, odd double, good boolean")
+    assert quality.cutoffs(few, 0.01).isEmpty()
+
+
 def test_toxicity_on_held_out_texts_and_in_disguise(spark):
     r = random.Random(4)
     plain = [r.choices(WORDS, k=40) for _ in range(600)]
@@ -256,8 +269,28 @@ def letters_of(text):
 def test_spread_letters_are_read_as_several_words():
     model = letters_of(" ".join(["you are a grumbold and he is a fine one"] * 50))  # an invented insult
     for text in ("what a g r u m b o l d", "what  a  g  r  u  m  b  o  l  d", "y o u g r u m b o l d", "so g\tr\nu m b o l d"):
-        assert "grumbold" in toxicity.spread_words(text, model)
-    assert toxicity.spread_words("1 2 3 4 5", model) == []
+        assert "grumbold" in toxicity.hidden_words(text, model)
+    assert toxicity.hidden_words("1 2 3 4 5", model) == []
+
+
+def test_joined_and_long_strings_are_read_as_several_words():
+    model = letters_of(" ".join(["you are a grumbold and he is a fine one"] * 50))  # an invented insult
+    for text in ("you,grumbold", "a-fine/grumbold!", "youareafineoneandheisagrumboldandyouareafineoneandheisone",
+                 "youareafineoneandheisagrumb0ldandyouareafineoneandheisone" + "e" * 90):
+        assert "grumbold" in {toxicity.readings(w, model) for w in toxicity.hidden_words(text, model)}
+
+
+def test_restoring_equals_trying_every_reading():
+    model = letters_of(" ".join(["he is a silotag and all of it will be well"] * 50))  # an invented insult
+
+    def cost(letters, swaps):
+        at = [0, 0, *toxicity._places(letters), 0]
+        return swaps * toxicity.SWAPPED + sum(model[a, b, c] for a, b, c in zip(at, at[1:], at[2:]))
+    for word in ("s1l0", "5110t4", "w3l", "|t", "4|1"):
+        options = [toxicity.STANDS_FOR.get(c, c) for c in word]
+        tried = [("".join(x), sum(c in toxicity.STANDS_FOR for c in word)) for x in itertools.product(*options)]
+        if not toxicity.DOUBLED.search(word):
+            assert toxicity.restore(word, model) == max(tried, key=lambda x: cost(*x))[0]
 
 
 def test_heavily_disguised_words_are_restored():
