@@ -39,6 +39,7 @@ SCALE = 2_000_000
 BITS = 1 << 26  # size of the bitmaps: 8 MB
 TASK_TOKENS = 2_000_000  # words a task reads before it counts them
 SLICE = 1 << 20  # bytes of a text read at a time
+ROWS = 50_000  # rows that a task hands on at a time
 #: Bits of a phrase's hash that find its place in a bitmap, for each thing the bitmap can say of it.
 FREQUENT, GROWS_RIGHT, GROWS_LEFT = 0, 19, 38
 WIDEN = 16
@@ -113,9 +114,10 @@ class PhraseCounter:
         for lang, read in self.read.items():
             ids = np.concatenate(read)
             starts, counts = self._phrases(ids, hashes, np.uint64(xxhash.xxh64_intdigest(lang.encode(), 42)))
-            parts = [ids[starts + i].tolist() for i in range(self.size)]
-            for phrase, n in zip(zip(*parts), counts.tolist()):
-                yield lang, b" ".join([words[i] for i in phrase]).decode(), n
+            for at in range(0, len(starts), ROWS):  # a few at a time, as Python's numbers take much memory
+                parts = [ids[starts[at : at + ROWS] + i].tolist() for i in range(self.size)]
+                for phrase, n in zip(zip(*parts), counts[at : at + ROWS].tolist()):
+                    yield lang, b" ".join([words[i] for i in phrase]).decode(), n
         self.clear()
 
     def _phrases(self, ids: np.ndarray, words: np.ndarray, lang: np.uint64) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +163,7 @@ def _count(texts: DataFrame, size: int, frequent: Bitmap | None = None, growing:
             yield from counter.counts()
 
         rows = found()
-        while part := [row for _, row in zip(range(50_000), rows)]:
+        while part := [row for _, row in zip(range(ROWS), rows)]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], ["lang", "phrase", "n"])
 
     counted = texts.mapInArrow(run, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
