@@ -28,6 +28,7 @@ from .text import body, words
 
 GRID = 500  # steps that a share between 0 and 1 is read in
 LEAST_RANGE = 10  # steps that count as a measure's interquartile range, at least
+ODD_STEPS = 20  # steps that a distance of one interquartile range is read in, so that a stratum has at most a thousand cut-offs
 MEASURES = ["symbols", "capitals", "repeats", "same_lines"]
 
 
@@ -94,7 +95,8 @@ def rate(measured: DataFrame) -> DataFrame:
     rated = measured.join(usual, "stratum")
     for m in MEASURES:
         low, median, high = (F.col(f"{m}_usual")[i] for i in range(3))
-        rated = rated.withColumn(f"{m}_odd", (step(m) - median) / F.greatest(high - low, F.lit(LEAST_RANGE)))
+        odd = (step(m) - median) / F.greatest(high - low, F.lit(LEAST_RANGE))
+        rated = rated.withColumn(f"{m}_odd", F.floor(odd * ODD_STEPS) / ODD_STEPS)
     return rated.drop(*(f"{m}_usual" for m in MEASURES)).withColumn("odd", F.greatest(*(f"{m}_odd" for m in MEASURES)))
 
 
