@@ -126,7 +126,7 @@ def hidden_words(text: str, model: np.ndarray) -> list[str]:
     runs = ["".join(run.split()) for run in SPREAD.findall(text)]
     runs += [REPEATED.sub(r"\1\1", run) for run in JOINED.findall(text)]
     told_apart = [word for run in runs if any(map(str.isalpha, run)) for word in restore(run, model, spread=True).split()]
-    return told_apart + [word for run in text.split() if INNER.search(run) for word in INNER.sub(" ", run).split()]
+    return told_apart + [word for run in text.split() if not run.isalnum() and INNER.search(run) for word in INNER.sub(" ", run).split()]
 
 
 def _words(text: str, model: np.ndarray, known: dict[str, str]) -> list[str]:
