@@ -7,6 +7,7 @@ keyword arguments so that a caller can point the job at another graph.
 from __future__ import annotations
 
 RDF_TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
+SAME_AS = "http://www.w3.org/2002/07/owl#sameAs"
 
 # Namespace of the graph's own classes; a type triple counts when its object contains it.
 TYPE_NAMESPACES = ("http://kg.example.org/ontology",)

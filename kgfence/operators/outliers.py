@@ -42,7 +42,8 @@ def large_groups(groups: DataFrame, limit: int = config.GROUP_SIZE_LIMIT) -> Dat
 
 def _ranked(facts: DataFrame, keys):
     valued = facts.where(F.col("value").isNotNull())
-    return group_slices(valued, list(keys), ["value", "subject", "lexical"], "quantiles")
+    order = [c for c in ("value", "subject", "lexical") if c in facts.columns and c not in keys]
+    return group_slices(valued, list(keys), order, "quantiles")
 
 
 def _quantiles_from(rows: DataFrame, slices: DataFrame, keys, ps, names, min_size: int) -> DataFrame:
@@ -106,8 +107,8 @@ def iqr_fences(facts: DataFrame, keys=GROUP_KEYS, limit: int = config.GROUP_SIZE
 
 
 def iqr_outliers(facts: DataFrame, keys=GROUP_KEYS, limit: int = config.GROUP_SIZE_LIMIT,
-                 k: float = config.FENCE_K) -> DataFrame:
-    """Facts strictly outside their group's fences, with the group statistics.
+                 k: float = config.FENCE_K, columns=("subject", "predicate", "lexical", "value")) -> DataFrame:
+    """Facts strictly outside their group's fences: ``columns``, the other keys and the group statistics.
 
     The fences are joined on (partition, group) slices rather than on the group
     alone, so the join key of a hot group is spread like the rows themselves.
@@ -117,8 +118,7 @@ def iqr_outliers(facts: DataFrame, keys=GROUP_KEYS, limit: int = config.GROUP_SI
     slice_fences = slices.select("_part", *keys).join(fences, keys)
     out = rows.join(slice_fences, ["_part", *keys]).where(
         (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
-    cols = ["subject", "predicate", "lexical", "value", *[c for c in keys if c != "predicate"], *FENCE_COLUMNS]
-    return out.select(*cols)
+    return out.select(*columns, *[c for c in keys if c not in columns], *FENCE_COLUMNS)
 
 
 def approx_iqr_outliers(facts: DataFrame, keys=GROUP_KEYS, limit: int = config.GROUP_SIZE_LIMIT,

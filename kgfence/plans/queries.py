@@ -24,12 +24,16 @@ from ..operators.cohorts import cohort_stability as _cohort_stability
 from ..operators.cohorts import profile_components
 from ..operators.ranking import materialize
 from ..operators.ranking import scratch_path
+from ..operators.ratios import joint_outliers as _joint_outliers
+from ..operators.type_prediction import missing_types
 from ..sources import ntriples as NT
 from ..streaming import feeds as SF
 from . import changes as CH
 from . import history as H
 from . import ingest as I
 from . import screening as SC
+from .evaluation import planted_error_recall as _planted_error_recall
+from .identity import merge_resources, same_resources
 from .ontology import class_ancestors as _class_ancestors
 from .ontology import implied_types, with_types
 from .pipeline import OutlierJob
@@ -450,6 +454,28 @@ def graph_without_outliers(spark, folder):
     return clean
 
 
+def joint_outliers(spark, folder):
+    """Pairs of a subject's values that are plausible alone but whose ratio is not."""
+    job = _report_job(spark, folder)
+    return _joint_outliers(job.cohort_facts, job.outliers)
+
+
+def planted_error_recall(spark, folder):
+    """How many planted errors each strategy finds."""
+    return _planted_error_recall(read_triples(spark, folder))
+
+
+def merge_same_as(spark, folder):
+    """The triples with linked resources merged; a table says which resource became which."""
+    triples = read_triples(spark, folder)
+    return merge_resources(triples, materialize(same_resources(triples), "merged_resources"))
+
+
+def predict_missing_types(spark, folder):
+    """Classes that the properties of untyped subjects suggest."""
+    return missing_types(read_triples(spark, folder))
+
+
 # --- N-Triples in and out --------------------------------------------------------------
 
 def _lines(spark, folder):
@@ -515,6 +541,11 @@ def apply_triple_changes(spark, folder):
     return store.triples()
 
 
+def triple_history(spark, folder):
+    """From when until when each triple was present, stored as a table."""
+    return materialize(CH.triple_history(read_triples(spark, folder), _changes(spark, folder)), "triple_history")
+
+
 def outlier_history_merge(spark, folder):
     triples = read_triples(spark, folder)
     run1 = OutlierJob(triples, "exact").outliers
@@ -595,6 +626,14 @@ def stream_dedupe_changes(spark, folder):
         *CH.CHANGE_COLUMNS)
 
 
+def stream_screen_changes(spark, folder):
+    """Judge the numbers that the feed adds by the stored graph's fences; outliers go to a review table."""
+    job = _report_job(spark, folder)
+    cohorts, fences = materialize(job.cohorts, "cohorts"), materialize(job.fences, "fences")
+    _, out, review, ckpt = _stream_dirs(spark, "screened_changes")
+    return SF.screen_changes(spark, cohorts, fences, table_path(folder, TRIPLE_CHANGES), out, review, ckpt)
+
+
 def stream_late_changes(spark, folder):
     _, out, _, ckpt = _stream_dirs(spark, "late_changes")
     return SF.late_changes(spark, table_path(folder, TRIPLE_CHANGES), out, ckpt)

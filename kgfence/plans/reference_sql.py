@@ -340,6 +340,72 @@ UNION
 SELECT {_TRIPLE} FROM latest WHERE r = 1 AND op = 'add'
 """
 
+# Walk through each triple's changes in time; a period starts where presence begins and ends where it stops.
+TRIPLE_HISTORY_SQL = f"""
+WITH steps AS (
+  SELECT DISTINCT {_TRIPLE}, NULL::TIMESTAMP AS moment, true AS present FROM triples
+  UNION ALL
+  SELECT {_TRIPLE}, event_time, op = 'add' FROM (
+    SELECT *, row_number() OVER (PARTITION BY {_TRIPLE}, event_time ORDER BY change_id DESC) AS r FROM ({_VALID_CHANGES}) v) c
+  WHERE r = 1
+), turns AS (
+  SELECT * FROM (SELECT *, coalesce(lag(present) OVER (PARTITION BY {_TRIPLE} ORDER BY moment NULLS FIRST), false) AS was FROM steps) s
+  WHERE present <> was
+)
+SELECT {_TRIPLE}, valid_from, valid_to FROM (
+  SELECT *, moment AS valid_from, lead(moment) OVER (PARTITION BY {_TRIPLE} ORDER BY moment NULLS FIRST) AS valid_to FROM turns) p
+WHERE present
+"""
+
+_SCREENED = f"""
+SELECT a.*, f.lower, f.upper FROM (
+  SELECT change_id, {_LOCAL.format('subject')} AS subject, {_LOCAL.format('predicate')} AS predicate, object AS lexical,
+         CASE WHEN regexp_matches(object, {_DECIMAL}) AND isfinite(TRY_CAST(trim(object) AS DOUBLE))
+              THEN TRY_CAST(trim(object) AS DOUBLE) END AS value
+  FROM ({NUMERIC_TRIPLES_SQL.replace('FROM triples', f"FROM ({_VALID_CHANGES}) v")} AND op = 'add') n) a
+LEFT JOIN ({COHORTS_SQL}) c USING (subject) LEFT JOIN ({IQR_FENCES_SQL}) f USING (cohort_id, predicate)
+"""
+STREAM_SCREEN_CHANGES_SQL = f"""
+SELECT change_id, subject, predicate, lexical, value,
+       CASE WHEN value IS NULL OR lower IS NULL THEN 'unscored' WHEN value < lower OR value > upper THEN 'outlier' ELSE 'plausible' END,
+       CASE WHEN value IS NOT NULL THEN lower END, CASE WHEN value IS NOT NULL THEN upper END
+FROM ({_SCREENED}) s
+"""
+
+_LOG_RATIOS = f"""
+SELECT a.subject, a.predicate AS predicate1, b.predicate AS predicate2, a.value AS value1, b.value AS value2, a.cohort_id,
+       ln(a.value) - ln(b.value) AS value
+FROM typical a JOIN typical b ON a.subject = b.subject AND a.predicate < b.predicate
+"""
+JOINT_OUTLIERS_SQL = f"""
+WITH typical AS (
+  SELECT cohort_id, subject, predicate, median(value) AS value FROM (
+    SELECT DISTINCT cohort_id, subject, predicate, value FROM ({COHORT_FACTS_SQL}) f
+    WHERE value > 0 AND (subject, predicate, lexical) NOT IN (SELECT (subject, predicate, lexical) FROM ({OUTLIERS_EXACT_SQL}) o)) d
+  GROUP BY ALL)
+SELECT r.subject, predicate1, predicate2, value1, value2, cohort_id, value, lower, upper
+FROM ({_LOG_RATIOS}) r JOIN ({_fences(_LOG_RATIOS, 'cohort_id, predicate1, predicate2')}) f USING (cohort_id, predicate1, predicate2)
+WHERE value < lower - 1e-9 OR value > upper + 1e-9
+"""
+
+# Every property against every type, also those that never meet.
+PREDICT_MISSING_TYPES_SQL = f"""
+WITH typed AS (SELECT DISTINCT subject, token AS type FROM ({TYPE_TOKENS_SQL}) t),
+subjects AS (SELECT DISTINCT subject FROM typed),
+used AS (SELECT DISTINCT {_LOCAL.format('subject')} AS subject, {_LOCAL.format('predicate')} AS p FROM triples
+         WHERE predicate <> 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'),
+overall AS (SELECT type, count(*) / (SELECT count(*) FROM subjects) AS share FROM typed GROUP BY type),
+having_p AS (SELECT p, count(*) AS n FROM used JOIN subjects USING (subject) GROUP BY p),
+together AS (SELECT p, type, count(*) AS n FROM used JOIN typed USING (subject) GROUP BY p, type),
+shares AS (SELECT h.p, o.type, o.share, coalesce(t.n, 0) / h.n AS given
+           FROM having_p h CROSS JOIN overall o LEFT JOIN together t ON t.p = h.p AND t.type = o.type),
+weights AS (SELECT p, CASE WHEN sum((share - given) ** 2) < 1e-20 THEN 0 ELSE sum((share - given) ** 2) END AS w FROM shares GROUP BY p)
+SELECT subject, type, sum(w * given) / sum(w) AS confidence
+FROM used JOIN weights USING (p) JOIN shares USING (p)
+WHERE subject NOT IN (SELECT subject FROM subjects)
+GROUP BY subject, type HAVING sum(w) > 0 AND sum(w * given) / sum(w) > 0.5
+"""
+
 STREAM_LATE_CHANGES_SQL = """
 SELECT change_id, subject, predicate, event_time, ingest_time,
        (epoch_us(ingest_time) - epoch_us(event_time)) / 1e6 AS delay_seconds
@@ -392,6 +458,10 @@ FROM (SELECT dump, {_line_class_sql()} AS c FROM nt_lines) l GROUP BY dump
 """
 
 STATEMENTS = {
+    "triple_history": TRIPLE_HISTORY_SQL,
+    "stream_screen_changes": STREAM_SCREEN_CHANGES_SQL,
+    "joint_outliers": JOINT_OUTLIERS_SQL,
+    "predict_missing_types": PREDICT_MISSING_TYPES_SQL,
     "outliers_exact_iri_identity": OUTLIERS_EXACT_IRI_IDENTITY_SQL,
     "stream_edit_counts_hourly": STREAM_EDIT_COUNTS_HOURLY_SQL,
     "ntriples_rejects": NTRIPLES_REJECTS_SQL,

@@ -39,6 +39,15 @@ def split_outliers(triples: DataFrame, outliers: DataFrame, clean_path: str, rev
     return spark.read.parquet(clean_path), spark.read.parquet(review_path)
 
 
+def judge_facts(placed: DataFrame, fences: DataFrame) -> DataFrame:
+    """Facts with a ``cohort_id`` and their ``status``: outlier, plausible, or unscored without value or fences."""
+    judged = placed.join(fences.select(*O.GROUP_KEYS, "lower", "upper"), list(O.GROUP_KEYS), "left")
+    scored = F.col("value").isNotNull() & F.col("lower").isNotNull()
+    outside = (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
+    status = F.when(~scored, "unscored").when(outside, "outlier").otherwise("plausible")
+    return judged.withColumns({"status": status, **{c: F.when(scored, F.col(c)) for c in ("lower", "upper")}})
+
+
 def screen_triples(graph: DataFrame, incoming: DataFrame) -> DataFrame:
     """Judge the numeric facts of ``incoming`` triples within the graph they are about to join.
 
@@ -51,11 +60,7 @@ def screen_triples(graph: DataFrame, incoming: DataFrame) -> DataFrame:
     placed = materialize(arriving.join(job.cohorts.select("subject", "cohort_id"), "subject", "left"), "incoming_cohorts")
     touched = placed.where("cohort_id is not null and value is not null").select(*O.GROUP_KEYS).distinct()
     fences = O.iqr_fences(job.cohort_facts.join(touched, list(O.GROUP_KEYS), "left_semi"), limit=job.limit, k=job.k)
-    judged = placed.join(fences.select(*O.GROUP_KEYS, "lower", "upper"), list(O.GROUP_KEYS), "left")
-    scored = F.col("value").isNotNull() & F.col("lower").isNotNull()
-    outside = (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
-    status = F.when(~scored, "unscored").when(outside, "outlier").otherwise("plausible")
-    return judged.select(*FACT_COLUMNS, status.alias("status"), *(F.when(scored, F.col(c)).alias(c) for c in ("lower", "upper")))
+    return judge_facts(placed, fences).select(*FACT_COLUMNS, "status", "lower", "upper")
 
 
 def flag_corrections(triples: DataFrame, edited: DataFrame) -> DataFrame:
