@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +112,27 @@ def test_top_k_equals_all_products(spark):
         sorted(((sum(map(int.__mul__, v, whole[q])), i) for i, v in whole.items() if i != q), key=lambda x: (-x[0], x[1]))[:7])]
     assert [tuple(r) for r in got] == want
     assert kdtree.top_k(df.limit(0), F.lit(True)).count() == 0
+    assert kdtree.top_k(spark.createDataFrame([(1, []), (2, [])], "vec_id int, embedding array<double>"), F.lit(True)).count() == 2
+
+
+def test_queries_visit_only_regions_within_reach(spark):
+    """Clusters far apart: a query for one of them never opens the others, and the result stays whole."""
+    rng = np.random.default_rng(3)
+    corners = np.eye(4)[rng.integers(0, 4, 1200)] * 4
+    vectors = corners + rng.normal(0, 0.1, (1200, 4))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(2000, [1.0, 2.0]), (2020, [3.0, 1.0])], "vec_id int, embedding array<double>")
+    got = kdtree.top_k(df, F.col("vec_id") % 20 == 0, 5, shard_rows=100, block_rows=10).collect()
+    whole = np.floor(vectors * 1024).astype(np.int64)
+    want = {(q, rank, int(i), int(whole[q] @ whole[i])) for q in range(0, 1200, 20)
+            for rank, i in enumerate([i for i in np.lexsort((np.arange(1200), -(whole @ whole[q]))) if i != q][:5], 1)}
+    assert {tuple(r) for r in got} == want | {(2000, 1, 2020, 5 * 1024**2), (2020, 1, 2000, 5 * 1024**2)}
+    splits = kdtree._splits(whole, 4)
+    region = np.array([r[0] for r in df.where("vec_id < 1200").orderBy("vec_id").select(F.transform("embedding", lambda x: F.floor(x * 1024)).alias("vector")).select(kdtree._region(splits)).collect()])
+    boxes = [(whole[region == i].min(axis=0), whole[region == i].max(axis=0)) for i in range(4)]
+    asked = pa.table({"vector": whole[:50].tolist(), "floor": [8.0 * 1024**2] * 50})
+    visit = kdtree._reachable([0, 1, 2, 3], np.array([b[0] for b in boxes]), np.array([b[1] for b in boxes]), False)
+    reached = [row for batch in visit(asked.to_batches()) for row in batch["regions"].to_pylist()]
+    assert all(region[i] in row for i, row in enumerate(reached)) and sum(map(len, reached)) < 4 * 50
 
 
 def test_language_model_scores(spark, docs, texts):
