@@ -19,7 +19,7 @@ TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
 def _digest(side: str) -> Column:
     """A fingerprint of one side's turns with one number; differs if role, text or count differ."""
-    turn = F.when(F.col("side") == side, F.xxhash64("role", "text"))
+    turn = F.when(F.col("side") == side, F.col("content"))
     return F.struct(F.count(turn), F.bit_xor(turn))
 
 
@@ -35,11 +35,13 @@ def format_pairs(turns: DataFrame, pair: str = "pair_id") -> DataFrame:
     """
     rows = turns.where(F.col("side").isin("chosen", "rejected") & F.col(pair).isNotNull()).select(
         F.col(pair).alias("pair"), "side", F.coalesce(F.col("turn").cast("bigint"), F.lit(LAST)).alias("turn"),
-        F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
-    differs = rows.groupBy("pair", "turn").agg((_digest("chosen") != _digest("rejected")).alias("differs"))
+        F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    contents = rows.select("pair", "side", "turn", F.xxhash64("role", "text").alias("content")).distinct()  # no text is moved to compare turns
+    differs = contents.groupBy("pair", "turn").agg((_digest("chosen") != _digest("rejected")).alias("differs"))
     ends = differs.where("differs").groupBy("pair").agg(F.min("turn").alias("end"))
-    placed = rows.join(ends, "pair", "left").withColumn("shared", F.col("end").isNull() | (F.col("turn") < F.col("end")))
+    placed = rows.join(ends, "pair", "left").withColumn("shared", F.col("end").isNull() | (F.col("turn") < F.col("end"))).drop("end")
     kept = placed.where("side = 'chosen' or not shared")  # the prompt is taken from one side
+    kept = kept.repartition(*kept.columns).distinct()  # by all columns, so that a long conversation is spread
     return kept.select(
         F.col("pair").alias(pair), F.when(F.col("shared"), "prompt").otherwise(F.col("side")).alias("part"),
         F.when(F.col("turn") < LAST, F.col("turn")).alias("turn"), F.format_string(TEMPLATE, "role", "text").alias("rendered"),
