@@ -1,4 +1,4 @@
-"""Compare the strategies by the errors they find: change known facts, run each, and count what is flagged."""
+"""Choose a strategy and its cut-off: count the planted errors that each finds, and list what each cut-off flags."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from .pipeline import OutlierJob
 
 ERRORS = {"times_1000": lambda v: v * 1000, "over_1000": lambda v: v / 1000, "sign": lambda v: -v}
 ONE_IN = 300  # facts for each planted error of one kind
+CUTOFFS = {"exact": (0.4, 0.6, 0.8), "hashing": (0.3, 0.45, 0.6), "vocabulary": (0.3, 0.45, 0.6)}
 
 
 def planted_error(one_in: int = ONE_IN) -> Column:
@@ -55,3 +56,24 @@ def planted_error_recall(triples: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     planted = _count_errors(facts, one_in, "planted").drop("facts")
     return found.join(planted, "error").select(
         "strategy", "error", "planted", "found", F.try_divide("found", "planted").alias("recall"), F.col("facts").alias("flagged"))
+
+
+def outliers_by_threshold(triples: DataFrame, cutoffs: dict[str, tuple[float, ...]] = CUTOFFS) -> DataFrame:
+    """The facts that each strategy flags at each of its similarity cut-offs, with the fences they break.
+
+    Facts and profiles are read once.  Pairs are searched once for each strategy that works by
+    distance, since those below the largest cut-off include all others.  The strategy and cut-off
+    are part of a group's key, so one ranking of the facts scores every run.
+    """
+    job, runs = OutlierJob(triples, "exact"), []
+    for strategy, values in cutoffs.items():
+        widest = job.with_strategy(strategy, max(values))
+        for cutoff in values:
+            run = job.with_strategy(strategy, cutoff)
+            if strategy != "exact":
+                run.profile_pairs = widest.profile_pairs.where(F.col("distance") < F.lit(float(cutoff)))
+            runs.append(run.cohorts.select("subject", "cohort_id", F.lit(strategy).alias("strategy"),
+                                           F.lit(float(cutoff)).alias("threshold")))
+    facts = job.facts.join(reduce(DataFrame.unionByName, runs), "subject")
+    return iqr_outliers(facts, ("strategy", "threshold", "cohort_id", "predicate")).select(
+        "strategy", "threshold", "subject", "predicate", "lexical", "value", "cohort_id", "n", "lower", "upper")

@@ -61,11 +61,17 @@ class OutlierJob:
         self.hash_tables = hash_tables
         self._materialize = materialize_stages
 
-    def with_strategy(self, strategy: str) -> OutlierJob:
-        """The same job under another strategy; both share facts, features and profiles."""
-        job = OutlierJob(self.triples, strategy, self.identity, self.strip_generic, self.min_similarity,
-                         self.max_distance, self.limit, self.k, self.num_features, self.hash_tables,
-                         self._materialize)
+    def with_strategy(self, strategy: str, cutoff: float | None = None) -> OutlierJob:
+        """The same job under another strategy; both share facts, features and profiles.
+
+        ``cutoff`` replaces the strategy's own: the least similarity for ``exact``, the distance
+        that pairs must stay below for the others.
+        """
+        least, most = self.min_similarity, self.max_distance
+        if cutoff is not None:
+            least, most = (cutoff, most) if strategy == "exact" else (least, cutoff)
+        job = OutlierJob(self.triples, strategy, self.identity, self.strip_generic, least, most, self.limit, self.k,
+                         self.num_features, self.hash_tables, self._materialize)
         job.facts, job.eligible_features, job.profiles = self.facts, self.eligible_features, self.profiles
         return job
 

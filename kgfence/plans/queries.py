@@ -32,6 +32,7 @@ from . import changes as CH
 from . import history as H
 from . import ingest as I
 from . import screening as SC
+from .evaluation import outliers_by_threshold
 from .evaluation import planted_error_recall as _planted_error_recall
 from .identity import merge_resources, same_resources
 from .ontology import class_ancestors as _class_ancestors
@@ -517,6 +518,12 @@ def detect_outliers_from_dump(spark, folder, strategy: str = "exact"):
                                        strategy, scratch_path(spark, "dump_rejects"))
 
 
+def dump_outliers_by_threshold(spark, folder):
+    """What each strategy flags in the dumps at several similarity cut-offs; malformed lines are stored apart."""
+    triples, _ = I.ingest_ntriples(_lines(spark, folder), scratch_path(spark, "triples"), scratch_path(spark, "quarantine"))
+    return outliers_by_threshold(triples.select(*NT.TRIPLE_COLUMNS))
+
+
 def screen_dump_against_graph(spark, folder):
     """Judge the numeric facts of incoming dumps within the stored graph; malformed lines are stored apart."""
     incoming, _ = I.ingest_ntriples(_lines(spark, folder), scratch_path(spark, "incoming_triples"),
