@@ -62,3 +62,15 @@ def test_an_older_run_merged_late_does_not_change_what_is_current(spark):
     history = merge_run(merge_run(empty_history(spark), run("1"), 1), run("3"), 3)
     merged = merge_run(history, run("1", "2"), 2)
     assert {r.lexical: r.current for r in merged.collect()} == {"1": False, "2": False, "3": True}
+
+
+def test_the_record_of_passed_changes_has_few_files(spark, tmp_path):
+    # Made-up feed: 300 changes, each in an hour of its own, in six files.
+    start = dt.datetime(2026, 10, 1)
+    for i in range(6):
+        rows = [_change(c, start + dt.timedelta(hours=c)) for c in range(50 * i, 50 * i + 50)]
+        spark.createDataFrame(rows, SF.CHANGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "feed" / f"part{i}"))
+    counts = SF.edit_counts_hourly(spark, f"{tmp_path}/feed/*", str(tmp_path / "out"), str(tmp_path / "progress"))
+    assert counts.count() == 300
+    assert len(list((tmp_path / "progress_seen").rglob("*.parquet"))) <= 8
+    assert len(list((tmp_path / "out").glob("batch=*"))) == 1
