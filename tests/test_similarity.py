@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kgfence.operators.cohorts import profile_components
-from kgfence.operators.similarity import (distance_profile_pairs, exact_component_edges, exact_neighbourhood_keys,
+from kgfence.operators.similarity import (_prefix_pairs, distance_profile_pairs, exact_component_edges, exact_neighbourhood_keys,
                                          exact_profile_pairs)
 
 
@@ -125,3 +125,15 @@ def test_component_edges_connect_like_all_similar_pairs(spark, sets):
         got.setdefault(r.component, set()).add(r.profile)
     assert {frozenset(v) for v in got.values()} == want
     assert all(c == min(v) for c, v in got.items())  # named by the smallest member
+
+
+def test_candidates_are_scored_where_they_meet(spark):
+    # Made-up sets: all share one token and many share several, so most pairs meet more than once.
+    rng = random.Random(3)
+    sets = [{"t0", *rng.sample([f"t{i}" for i in range(1, 7)], rng.randint(1, 5))} for _ in range(40)]
+    df = _sets(spark, sets)
+    found = [tuple(sorted((r.p1, r.p2))) for r in _prefix_pairs(df, "features", 0.5, block_size=4).where("_jaccard >= 0.5").collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == {tuple(sorted(p)) for p in _brute(sets, lambda a, b: len(a & b) / len(a | b) >= 0.5)}
+    plan = distance_profile_pairs(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [p1" not in plan and "Aggregate [profile1" not in plan  # no table of candidates is gathered
