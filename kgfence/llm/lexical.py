@@ -206,7 +206,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
         def written() -> Iterator[pa.RecordBatch]:
             rows = writer.rows() if writer.keys else iter(())
-            while part := [row for row, _ in zip(rows, range(20_000))]:
+            while part := [row for _, row in zip(range(20_000), rows)]:  # the range ends first, so no row is read and dropped
                 types = [pa.string(), pa.int32(), *[pa.binary()] * 4, pa.list_(key_type)]
                 columns = [pa.array(c, t) for c, t in zip(zip(*part), types)]
                 yield pa.RecordBatch.from_arrays([pa.array([number] * len(part), pa.int64()), *columns], ["shard", *names])
