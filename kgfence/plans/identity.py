@@ -26,27 +26,40 @@ def same_resources(triples: DataFrame, same_as: str = config.SAME_AS) -> DataFra
     Links hold in both directions and through any number of steps.  The representative is the
     member that is the subject of the most distinct triples other than links, the first in code
     point order among equals.  Links without a subject or object join nothing.
+
+    Triples are counted only where several members of a set are subjects at all; elsewhere the
+    one that is, or the first in order, is the representative.
     """
     links = triples.where(_is_link(same_as)).select(F.col("subject").alias("a"), F.col("object").alias("b"))
     members = materialize(connected_components(links).withColumnRenamed("node", "subject"), "linked_resources")
-    described = _distinct_rows(triples.where(~_is_link(same_as)).join(members, "subject", "left_semi"))
-    sized = members.join(described.groupBy("subject").count(), "subject", "left")
-    order = F.struct((-F.coalesce("count", F.lit(0))).alias("fewer"), "subject")
-    first = sized.groupBy("component").agg(F.min(order)["subject"].alias("representative"))
+    facts = triples.where(~_is_link(same_as))
+    described = materialize(members.join(facts.select("subject").distinct(), "subject", "left_semi"), "described_resources")
+    contested = described.groupBy("component").count().where("count > 1")
+    rivals = materialize(described.join(contested, "component", "left_semi").select("subject"), "rival_resources")
+    sizes = _distinct_rows(facts.join(rivals, "subject", "left_semi")).groupBy("subject").count()
+    sized = described.join(sizes, "subject", "left").select("component", "subject", F.coalesce("count", F.lit(1)).alias("count"))
+    order = F.struct((-F.col("count")).alias("fewer"), "subject")
+    first = (sized.unionByName(members.select("component", "subject", F.lit(0).alias("count")))
+             .groupBy("component").agg(F.min(order)["subject"].alias("representative")))
     return members.join(first, "component").select(F.col("subject").alias("resource"), "representative")
 
 
 def merge_resources(triples: DataFrame, same: DataFrame, same_as: str = config.SAME_AS) -> DataFrame:
     """Distinct triples with each resource replaced by its representative, and without the links.
 
-    Subjects are always replaced, objects unless they are literals.
+    Subjects are always replaced, objects unless they are literals.  Many linked resources occur
+    in links only.  Those are left out first, so the triples need not be moved to meet them.
     """
+    facts = triples.where(~_is_link(same_as))
     moved = same.where("resource != representative")
-    subjects = moved.select(F.col("resource").alias("_s"), F.col("representative").alias("_subject"))
-    objects = moved.select(F.col("resource").alias("_o"), F.col("representative").alias("_object"))
     names_resource = ~F.lower(F.trim("object_kind")).eqNullSafe("literal")
-    merged = (triples.where(~_is_link(same_as))
-              .join(subjects, F.col("subject") == F.col("_s"), "left")
-              .join(objects, (F.col("object") == F.col("_o")) & names_resource, "left")
+
+    def occurring(column: str, rows: DataFrame) -> DataFrame:
+        used = rows.select(F.col(column).alias("resource")).distinct()
+        return materialize(moved.join(used, "resource", "left_semi"), f"moved_{column}s").select(
+            F.col("resource").alias(f"_{column[0]}"), F.col("representative").alias(f"_{column}"))
+
+    merged = (facts.join(occurring("subject", facts), F.col("subject") == F.col("_s"), "left")
+              .join(occurring("object", facts.where(names_resource)), (F.col("object") == F.col("_o")) & names_resource, "left")
               .withColumns({"subject": F.coalesce("_subject", "subject"), "object": F.coalesce("_object", "object")}))
     return _distinct_rows(merged)

@@ -4,6 +4,8 @@ import os
 from collections import Counter, defaultdict
 
 from kgfence.config import SAME_AS
+from kgfence.operators import components
+from kgfence.operators.ranking import materialize
 from kgfence.plans.identity import merge_resources, same_resources
 from kgfence.plans.tables import read_triples
 
@@ -56,3 +58,20 @@ def test_a_graph_without_links_stays(spark):
     rows = [("s", "p", "o", "iri", None, None)]
     assert [tuple(r) for r in merged(triples_df(spark, rows * 2)).collect()] == rows
     assert merged(triples_df(spark, [])).isEmpty()
+
+
+def test_finished_components_take_no_part_in_later_rounds(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, name):
+        kept = materialize(df, name)
+        sizes.append((name, kept.count()))
+        return kept
+
+    monkeypatch.setattr(components, "materialize", counted)
+    chain = [(i, i + 1) for i in range(40)]
+    stars = [(1000 * s + 500, 1000 * s + i) for s in range(1, 31) for i in range(10)]
+    found = components.connected_components(spark.createDataFrame(chain + stars, "a bigint, b bigint"))
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(41)} | {(n, n // 1000 * 1000) for pair in stars for n in pair}
+    edges = [n for name, n in sizes if name == "component_edges"]
+    assert edges[0] == 340 and len(edges) > 3 and max(edges[2:]) <= 40
