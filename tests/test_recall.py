@@ -4,7 +4,7 @@ import os
 
 from kgfence import config
 from kgfence.operators.features import minhash, minhash_coefficients
-from kgfence.operators.similarity import lsh_profile_pairs
+from kgfence.operators.similarity import lsh_matches, lsh_profile_pairs
 from kgfence.plans.pipeline import OutlierJob
 from kgfence.plans.queries import lsh_pair_recall, minhash_table_recall
 from kgfence.plans.tables import read_triples
@@ -53,3 +53,17 @@ def test_a_token_that_all_share_is_compared_in_blocks(spark):
     for block_size in (10, 1000):
         got = lsh_profile_pairs(sets, minhash(sets), block_size=block_size).collect()
         assert sorted((r.p1, r.p2, r.table) for r in got) == sorted(want)
+
+
+def test_new_sets_meet_only_known_ones_each_match_once(spark):
+    """Made-up sets with one common token, so most pairs agree in several tables and buckets are crowded."""
+    rows = [(f"p{i:03d}", sorted({0, 1 + i % 7, 10 + i % 3, 20 + i % 5})) for i in range(90)]
+    schema = "profile string, indices array<int>"
+    new, known = spark.createDataFrame(rows[:30], schema), spark.createDataFrame(rows[30:], schema)
+    hashes = {r.profile: r[1:] for r in minhash(new.union(known)).collect()}
+    want = {(p, q) for p, a in rows[:30] for q, b in rows[30:]
+            if any(x == y for x, y in zip(hashes[p], hashes[q])) and 1 - len({*a} & {*b}) / len({*a} | {*b}) < 0.45}
+    assert want
+    for block_size in (8, 1000):
+        got = lsh_matches(new, minhash(new), known, minhash(known), block_size=block_size).collect()
+        assert sorted((r.p1, r.p2) for r in got) == sorted(want)
