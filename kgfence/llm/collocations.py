@@ -25,6 +25,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,6 +78,11 @@ class Bitmap:
         return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, int]]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
 class PhraseCounter:
     """Counts the phrases of ``size`` words that a task reads, language by language."""
 
@@ -91,7 +97,15 @@ class PhraseCounter:
         self.held = 0
 
     def add(self, lang: str, text: str) -> Iterator[tuple[str, str, int]]:
-        """Read a text; gives (language, phrase, count) rows whenever enough words are held."""
+        """The rows of :meth:`add_text` one by one."""
+        return _single_rows(self.add_text(lang, text))
+
+    def counts(self) -> Iterator[tuple[str, str, int]]:
+        """The rows of :meth:`held_counts` one by one."""
+        return _single_rows(self.held_counts())
+
+    def add_text(self, lang: str, text: str) -> Iterator[pa.RecordBatch]:
+        """Read a text; gives (``lang``, ``phrase``, ``n``) rows whenever enough words are held."""
         flat, start = text.encode().translate(READ_BYTES).replace(STOP, b" . "), 0
         while start < len(flat):
             end = flat.find(b" ", start + SLICE)
@@ -100,7 +114,7 @@ class PhraseCounter:
             self._hold(lang, words)
             start = end
             if self.held >= TASK_TOKENS:
-                yield from self.counts()
+                yield from self.held_counts()
                 self._hold(lang, words[max(0, len(words) - self.size + 1) :] if start < len(flat) else [])
         self._hold(lang, [STOP])
 
@@ -108,16 +122,18 @@ class PhraseCounter:
         self.read[lang].append(np.fromiter(map(self.ids.__getitem__, words), np.int64, len(words)))
         self.held += len(words)
 
-    def counts(self) -> Iterator[tuple[str, str, int]]:
-        words = list(self.ids)
-        hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64)
+    def held_counts(self) -> Iterator[pa.RecordBatch]:
+        """The phrases held, joined by Arrow and not one by one."""
+        hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in self.ids], np.uint64)
+        words = pa.array(self.ids, pa.binary()).cast(pa.string())
         for lang, read in self.read.items():
             ids = np.concatenate(read)
             starts, counts = self._phrases(ids, hashes, np.uint64(xxhash.xxh64_intdigest(lang.encode(), 42)))
-            for at in range(0, len(starts), ROWS):  # a few at a time, as Python's numbers take much memory
-                parts = [ids[starts[at : at + ROWS] + i].tolist() for i in range(self.size)]
-                for phrase, n in zip(zip(*parts), counts[at : at + ROWS].tolist()):
-                    yield lang, b" ".join([words[i] for i in phrase]).decode(), n
+            for at in range(0, len(starts), ROWS):
+                parts = [words.take(pa.array(ids[starts[at : at + ROWS] + i])) for i in range(self.size)]
+                phrases = pc.binary_join_element_wise(*parts, " ")
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases, pa.array(counts[at : at + ROWS], pa.int64())],
+                                                 ["lang", "phrase", "n"])
         self.clear()
 
     def _phrases(self, ids: np.ndarray, words: np.ndarray, lang: np.uint64) -> tuple[np.ndarray, np.ndarray]:
@@ -155,16 +171,10 @@ def _count(texts: DataFrame, size: int, frequent: Bitmap | None = None, growing:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(size, *shared.value)
-
-        def found() -> Iterator[tuple[str, str, int]]:
-            for batch in batches:
-                for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                    yield from counter.add(lang, text)
-            yield from counter.counts()
-
-        rows = found()
-        while part := [row for _, row in zip(range(ROWS), rows)]:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], ["lang", "phrase", "n"])
+        for batch in batches:
+            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+                yield from counter.add_text(lang, text)
+        yield from counter.held_counts()
 
     counted = texts.mapInArrow(run, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
     return materialize(counted.where(F.col("a") >= least), f"phrases_{size}")
