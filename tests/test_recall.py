@@ -3,6 +3,7 @@
 import os
 
 from kgfence import config
+from kgfence.operators import similarity
 from kgfence.operators.features import minhash, minhash_coefficients
 from kgfence.operators.similarity import lsh_matches, lsh_profile_pairs
 from kgfence.plans.pipeline import OutlierJob
@@ -67,3 +68,28 @@ def test_new_sets_meet_only_known_ones_each_match_once(spark):
     for block_size in (8, 1000):
         got = lsh_matches(new, minhash(new), known, minhash(known), block_size=block_size).collect()
         assert sorted((r.p1, r.p2) for r in got) == sorted(want)
+
+
+def test_pairs_are_the_same_with_many_tables(spark, monkeypatch):
+    """Made-up sets; joining every table's buckets is the plain way to find the pairs and their first table."""
+    rows = [(f"p{i:03d}", sorted({i % 2, 2 + i % 3, 10 + i % 5, 20 + i % 7})) for i in range(120)]
+    sets = spark.createDataFrame(rows, "profile string, indices array<int>")
+    signatures = minhash(sets, 12)
+
+    def pairs():
+        return sorted(map(tuple, lsh_profile_pairs(sets, signatures).collect()))
+
+    met_once = pairs()
+    monkeypatch.setattr(similarity, "FEW_TABLES", 12)
+    assert met_once == pairs()
+    assert len({table for *_, table in met_once}) > 2
+
+
+def test_more_tables_do_not_multiply_the_rows_that_meet(spark, monkeypatch):
+    """Made-up sets, joined with 12 and with 48 tables."""
+    sets = spark.createDataFrame([(f"p{i}", [0, 1 + i]) for i in range(4)], "profile string, indices array<int>")
+    joined, meetings = [], similarity._meetings
+    monkeypatch.setattr(similarity, "_meetings", lambda rows, *rest: joined.append(rows.count()) or meetings(rows, *rest))
+    for tables in (12, 48):
+        lsh_profile_pairs(sets, minhash(sets, tables))
+    assert joined[0] == joined[1]
