@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 from .. import config
 from ..operators.components import connected_components
 from ..operators.ranking import materialize
-from ..operators.triples import TRIPLE_COLUMNS
+from .changes import distinct_triples
 
 
 def _is_link(same_as: str):
     return F.col("predicate").eqNullSafe(same_as)
 
 
-def _distinct_rows(triples: DataFrame) -> DataFrame:
-    """Distinct triples, spread by all their columns even where a join before them had a hot key."""
-    return triples.select(*TRIPLE_COLUMNS).repartition(*TRIPLE_COLUMNS).distinct()
-
-
 def same_resources(triples: DataFrame, same_as: str = config.SAME_AS) -> DataFrame:
     """(``resource``, ``representative``) of every resource that a link joins to another.
 
@@ -36,7 +31,7 @@ def same_resources(triples: DataFrame, same_as: str = config.SAME_AS) -> DataFra
     described = materialize(members.join(facts.select("subject").distinct(), "subject", "left_semi"), "described_resources")
     contested = described.groupBy("component").count().where("count > 1")
     rivals = materialize(described.join(contested, "component", "left_semi").select("subject"), "rival_resources")
-    sizes = _distinct_rows(facts.join(rivals, "subject", "left_semi")).groupBy("subject").count()
+    sizes = distinct_triples(facts.join(rivals, "subject", "left_semi")).groupBy("subject").count()
     sized = described.join(sizes, "subject", "left").select("component", "subject", F.coalesce("count", F.lit(1)).alias("count"))
     order = F.struct((-F.col("count")).alias("fewer"), "subject")
     first = (sized.unionByName(members.select("component", "subject", F.lit(0).alias("count")))
@@ -62,4 +57,4 @@ def merge_resources(triples: DataFrame, same: DataFrame, same_as: str = config.S
     merged = (facts.join(occurring("subject", facts), F.col("subject") == F.col("_s"), "left")
               .join(occurring("object", facts.where(names_resource)), (F.col("object") == F.col("_o")) & names_resource, "left")
               .withColumns({"subject": F.coalesce("_subject", "subject"), "object": F.coalesce("_object", "object")}))
-    return _distinct_rows(merged)
+    return distinct_triples(merged)
